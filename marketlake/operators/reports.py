@@ -21,7 +21,7 @@ def price_summary(priced: DataFrame) -> DataFrame:
     return (priced.where(F.col("price").isNotNull())
             .groupBy(*SCOPE, "currency")
             .agg(F.count(F.lit(1)).alias("listings"), F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"), F.avg("price").cast("double").alias("avg_price")))
+                 F.max("price").alias("max_price"), F.avg(F.col("price").cast("double")).alias("avg_price")))
 
 
 def price_quantiles(priced: DataFrame) -> DataFrame:

@@ -317,3 +317,82 @@ def clean_catalog_listings(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_BEFORE_LAST_SLASH = "regexp_extract({x}, '^(.*)/', 1)"
+
+WIDEN_ATTRIBUTE_PAIRS_SQL = """
+WITH p AS (
+  SELECT source_file, line_no, unnest(list_transform(pairs, lambda q, i: {'k': q[1], 'v': q[2], 'i': i})) AS e
+  FROM (SELECT source_file, line_no, TRY_CAST(details AS JSON)::VARCHAR[][] AS pairs
+        FROM catalog_products WHERE platform = 'cdiscount_com' AND json_valid(details))),
+l AS (SELECT source_file, line_no, e.k AS k, arg_max(e.v, e.i) AS v FROM p GROUP BY ALL),
+m AS (SELECT * FROM (VALUES """ + ", ".join(f"('{k}', '{v}')" for k, v in CDISCOUNT_ATTRIBUTES) + """) t(k, attribute))
+SELECT source_file, line_no, attribute, v AS value FROM l JOIN m USING (k) WHERE v IS NOT NULL"""
+
+FIRST_OFFER_PER_PRODUCT_VENDOR_SQL = """
+SELECT platform, brand_slug, snapshot_date, product_ref, vendor_ref, source_file, line_no
+FROM catalog_offers WHERE platform = 'amazon_fr'
+QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, product_ref, vendor_ref
+                           ORDER BY source_file, line_no) = 1"""
+
+JOIN_OFFERS_PRODUCTS_SQL = f"""
+SELECT o.source_file, o.line_no, p.source_file AS product_source_file, p.line_no AS product_line_no,
+       p.title AS product_title
+FROM catalog_offers o LEFT JOIN catalog_products p
+  ON p.platform = o.platform AND p.brand_slug = o.brand_slug AND p.snapshot_date = o.snapshot_date
+ AND (CASE WHEN o.platform = 'rakuten_fr' THEN {_BEFORE_LAST_SLASH.format(x='o.product_ref')} ELSE o.product_ref END)
+   = (CASE WHEN p.platform = 'rakuten_fr' THEN {_BEFORE_LAST_SLASH.format(x='p.product_ref')} ELSE p.product_ref END)"""
+
+NORMALIZE_EURO_PRICES_SQL = """
+WITH t AS (SELECT source_file, line_no, platform, price,
+                  CASE WHEN platform = 'cdiscount_com' THEN replace(price, '€', '.')
+                       ELSE replace(regexp_replace(price, '[€ \u00a0\u202f]', '', 'g'), ',', '.') END AS plain
+           FROM catalog_offers WHERE platform IN ('amazon_fr', 'cdiscount_com'))
+SELECT source_file, line_no, platform,
+       CASE WHEN regexp_matches(plain, '^[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(plain AS DECIMAL(18,2)) END AS amount,
+       CASE WHEN contains(price, '€') THEN '€' END AS currency
+FROM t"""
+
+CANONICALIZE_URLS_SQL = f"""
+SELECT source_file, line_no, platform,
+       CASE WHEN platform = 'cdiscount_com' THEN
+              replace(replace(replace(CASE WHEN contains(vendor_ref, 'cdiscount') THEN vendor_ref
+                                           ELSE '{CDISCOUNT_HOST}' || vendor_ref END,
+                                      '/mpvv', '/mpv'), '//mpv', '/mpv'), '#_his_', '')
+            ELSE {_BEFORE_LAST_SLASH.format(x='product_ref')} END AS canonical_url
+FROM catalog_offers WHERE platform IN ('cdiscount_com', 'rakuten_fr')"""
+
+_TITLE_SQL = ("array_to_string(list_transform(regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+              "lambda w: upper(w[1]) || lower(w[2:])), '')")
+_STRIP_SQL = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+CATEGORIZE_WITHOUT_BRAND_SQL = f"""
+WITH b AS (
+  SELECT source_file, line_no, category_raw,
+         list_reduce(list_prepend(category_raw, list_filter(string_split(brand_slug, '_'), lambda w: w <> '')),
+                     lambda acc, w: regexp_replace(acc, '(?i)' || regexp_escape(w), '', 'g')) AS text
+  FROM catalog_products WHERE platform = 'rakuten_fr'),
+l AS (SELECT *, list_transform(string_split(text, '>'), lambda x: {_STRIP_SQL.format(x='x')}) AS levels FROM b),
+g AS (SELECT *, list_filter(list_transform(levels, lambda x: CASE WHEN contains(x, 'femme') THEN 'Femme'
+                                                               WHEN contains(x, 'homme') THEN 'Homme' END),
+                            lambda x: x IS NOT NULL) AS genders,
+             list_filter(list_transform(levels, lambda x: {_TITLE_SQL.format(x=_STRIP_SQL.format(x="replace(replace(x, 'femme', ''), 'homme', '')"))}),
+                         lambda x: x <> '') AS cleaned
+      FROM l),
+d AS (SELECT *, list_filter(cleaned, lambda x, i: list_position(cleaned, x) = i) AS kept FROM g)
+SELECT source_file, line_no, genders[-1] AS gender,
+       CASE WHEN category_raw IS NOT NULL THEN array_to_string(kept, ' | ') END AS category,
+       kept[1] AS category_1, kept[2] AS category_2, kept[3] AS category_3
+FROM d"""
+
+REFERENCE_SQL = {
+    "widen_attribute_pairs": WIDEN_ATTRIBUTE_PAIRS_SQL,
+    "first_offer_per_product_vendor": FIRST_OFFER_PER_PRODUCT_VENDOR_SQL,
+    "join_offers_products": JOIN_OFFERS_PRODUCTS_SQL,
+    "normalize_euro_prices": NORMALIZE_EURO_PRICES_SQL,
+    "canonicalize_urls": CANONICALIZE_URLS_SQL,
+    "categorize_without_brand": CATEGORIZE_WITHOUT_BRAND_SQL,
+}

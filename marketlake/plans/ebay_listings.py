@@ -240,3 +240,192 @@ def clean_ebay_listings(spark: SparkSession, root: str) -> DataFrame:
         F.col("_cat.category_3").alias("category_3"),
         *SCOPE, *FILE_ORDER,
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _price_sql(t: str, zero_word: str = "FREE") -> tuple[str, str]:
+    """DuckDB expressions for the amount and currency of price text ``t``."""
+    nums = rf"regexp_extract_all({t}, '\d+(?:[., ]\d+)*')"
+    num = f"{nums}[1]"
+    value = (rf"CASE WHEN regexp_matches({num}, '[., ]\d{{1,2}}$') THEN "
+             rf"regexp_replace(regexp_replace({num}, '[., ]\d{{1,2}}$', ''), '[., ]', '', 'g') || '.' || "
+             rf"regexp_extract({num}, '[., ](\d{{1,2}})$', 1) "
+             rf"ELSE regexp_replace({num}, '[., ]', '', 'g') END")
+    amount = (f"CASE WHEN {t} = '{zero_word}' THEN 0::DECIMAL(18,2) "
+              f"WHEN len({nums}) = 1 THEN TRY_CAST({value} AS DECIMAL(18,2)) END")
+    currency = (f"CASE WHEN {t} = '{zero_word}' THEN NULL WHEN len({nums}) = 1 THEN "
+                rf"NULLIF(regexp_replace(replace({t}, {num}, ''), '\s+', '', 'g'), '') END")
+    return amount, currency
+
+
+_BUY, _BUY_CUR = _price_sql("price_buy_it_now")
+_BID, _BID_CUR = _price_sql("price_bidding")
+_SHIP, _SHIP_CUR = _price_sql("shipping_price")
+
+NORMALIZE_PRICES_SQL = f"""
+SELECT source_file, line_no, {_BUY} AS buy_amount, {_BUY_CUR} AS buy_currency,
+       {_BID} AS bid_amount, {_BID_CUR} AS bid_currency,
+       {_SHIP} AS shipping_amount, {_SHIP_CUR} AS shipping_currency
+FROM raw_listings"""
+
+_PRICED_SQL = f"""
+SELECT *, CASE WHEN buy_amount IS NOT NULL THEN buy_amount ELSE bid_amount END AS price,
+          CASE WHEN buy_amount IS NOT NULL THEN buy_currency ELSE bid_currency END AS currency
+FROM (SELECT *, {_BUY} AS buy_amount, {_BUY_CUR} AS buy_currency, {_BID} AS bid_amount,
+             {_BID_CUR} AS bid_currency FROM raw_listings)"""
+
+CHOOSE_EFFECTIVE_PRICE_SQL = f"SELECT source_file, line_no, price, currency FROM ({_PRICED_SQL})"
+
+BRAND_PRICE_SUMMARY_SQL = f"""
+SELECT platform, brand_slug, snapshot_date, currency, count(*) AS listings, min(price) AS min_price,
+       max(price) AS max_price, avg(price)::DOUBLE AS avg_price
+FROM ({_PRICED_SQL}) WHERE price IS NOT NULL
+GROUP BY platform, brand_slug, snapshot_date, currency"""
+
+SELLER_SHARE_BY_BRAND_SQL = """
+WITH p AS (SELECT DISTINCT platform, brand_slug, snapshot_date, split_part(seller_url, '?', 1) AS seller_url,
+                  split_part(url, '?', 1) AS item FROM raw_listings),
+     t AS (SELECT platform, brand_slug, snapshot_date, count(DISTINCT item) AS total FROM p GROUP BY ALL)
+SELECT p.platform, p.brand_slug, p.snapshot_date, p.seller_url, count(*) AS listings,
+       count(*) / any_value(t.total) AS share
+FROM p JOIN t USING (platform, brand_slug, snapshot_date)
+GROUP BY p.platform, p.brand_slug, p.snapshot_date, p.seller_url"""
+
+TOP_SELLERS_PER_BRAND_SQL = """
+WITH c AS (SELECT platform, brand_slug, snapshot_date, lower(split_part(seller_url, '?', 1)) AS seller_url,
+                  count(*) AS listings
+           FROM raw_listings WHERE seller_url IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date
+                                        ORDER BY listings DESC, seller_url) AS rk FROM c)
+SELECT platform, brand_slug, snapshot_date, rk::INTEGER AS rank, seller_url, listings FROM r WHERE rk <= 10"""
+
+LISTING_CHURN_BETWEEN_SNAPSHOTS_SQL = """
+WITH i AS (SELECT DISTINCT platform, brand_slug, snapshot_date, split_part(url, '?', 1) AS item FROM raw_listings),
+     d AS (SELECT platform, brand_slug, snapshot_date,
+                  lag(snapshot_date) OVER (PARTITION BY platform, brand_slug ORDER BY snapshot_date) AS prev
+           FROM (SELECT DISTINCT platform, brand_slug, snapshot_date FROM i)),
+     c AS (SELECT d.platform, d.brand_slug, d.snapshot_date, i.item FROM d JOIN i USING (platform, brand_slug, snapshot_date)
+           WHERE d.prev IS NOT NULL),
+     p AS (SELECT d.platform, d.brand_slug, d.snapshot_date, i.item FROM d
+           JOIN i ON i.platform = d.platform AND i.brand_slug = d.brand_slug AND i.snapshot_date = d.prev),
+     f AS (SELECT coalesce(c.platform, p.platform) AS platform, coalesce(c.brand_slug, p.brand_slug) AS brand_slug,
+                  coalesce(c.snapshot_date, p.snapshot_date) AS snapshot_date, c.item AS ci, p.item AS pi
+           FROM c FULL JOIN p ON c.platform = p.platform AND c.brand_slug = p.brand_slug
+                AND c.snapshot_date = p.snapshot_date AND c.item = p.item)
+SELECT d.platform, d.brand_slug, d.snapshot_date, d.prev AS prev_snapshot_date,
+       count(f.ci) FILTER (WHERE f.pi IS NULL) AS new,
+       count(f.ci) FILTER (WHERE f.pi IS NOT NULL) AS kept,
+       count(f.pi) FILTER (WHERE f.ci IS NULL) AS gone
+FROM d LEFT JOIN f USING (platform, brand_slug, snapshot_date)
+WHERE d.prev IS NOT NULL
+GROUP BY d.platform, d.brand_slug, d.snapshot_date, d.prev"""
+
+LISTINGS_WITH_SELLER_PROFILE_SQL = """
+WITH s AS (SELECT platform, brand_slug, snapshot_date, split_part(url, '?', 1) AS seller_url, member_since, location
+           FROM raw_sellers
+           QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, split_part(url, '?', 1)
+                                      ORDER BY source_file, line_no) = 1)
+SELECT l.source_file, l.line_no, split_part(l.seller_url, '?', 1) AS seller_url, s.member_since, s.location
+FROM raw_listings l LEFT JOIN s ON s.platform = l.platform AND s.brand_slug = l.brand_slug
+     AND s.snapshot_date = l.snapshot_date AND s.seller_url = split_part(l.seller_url, '?', 1)"""
+
+
+def _contains_any(col_name: str, words: list[str]) -> str:
+    return " OR ".join(f"contains({col_name}, '{w}')" for w in words)
+
+
+FLAG_PAYMENT_METHODS_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"({_contains_any('payment_methods', spellings)}) AS {name}" for name, spellings in PAYMENT_FLAGS
+) + " FROM raw_listings"
+
+BUILD_LISTING_KEYS_SQL = """
+SELECT source_file, line_no,
+       lower(coalesce(split_part(seller_url, '?', 1), '')) || ' ' || lower(split_part(url, '?', 1)) AS listing_key
+FROM raw_listings"""
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_TITLE = r"array_to_string(list_transform(regexp_extract_all({x}, '(\p{{L}}+|\P{{L}}+)'), lambda w: upper(w[1]) || lower(w[2:])), '')"
+
+SPLIT_LOCATIONS_SQL = f"""
+WITH x AS (SELECT source_file, line_no, location,
+                  list_transform(string_split(location, ','), lambda p: {_STRIP.format(x='p')}) AS parts
+           FROM raw_listings)
+SELECT source_file, line_no,
+       CASE WHEN len(parts) = 2 THEN parts[1] WHEN len(parts) >= 3 THEN parts[-3] END AS city,
+       CASE WHEN len(parts) >= 3 THEN parts[-2] END AS state,
+       parts[-1] AS country,
+       {_TITLE.format(x='location')} AS location_title
+FROM x"""
+
+
+def _json_key(key: str) -> str:
+    return key.replace("'", "''").replace('"', '\\"')
+
+
+WIDEN_ATTRIBUTE_MAP_SQL = "\nUNION ALL\n".join(
+    f"""SELECT source_file, line_no, '{name}' AS attribute,
+       json_extract_string(description, '$."{_json_key(key if key != 'Condition:' else 'X')}"') AS value
+FROM raw_listings WHERE json_valid(description) AND """
+    + ("platform <> 'ebay_fr'" if key == "Condition:" else "true")
+    + f""" AND json_extract_string(description, '$."{_json_key(key)}"') IS NOT NULL"""
+    for key, name in ITEM_SPECIFIC_KEYS
+).replace('"X"', '"Condition:"') + f"""
+UNION ALL
+SELECT source_file, line_no, 'condition' AS attribute, json_extract_string(description, '$."{FRENCH_CONDITION_KEY}"') AS value
+FROM raw_listings WHERE json_valid(description) AND platform = 'ebay_fr'
+  AND json_extract_string(description, '$."{FRENCH_CONDITION_KEY}"') IS NOT NULL"""
+
+_EN_MONTHS = "['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec']"
+_FR_MONTHS = "['janv.', 'févr.', 'mars', 'avr.', 'mai', 'juin', 'juil.', 'août', 'sept.', 'oct.', 'nov.', 'déc.']"
+
+
+def _ts_sql(year: str) -> str:
+    return f"try_strptime(printf('%04d-%02d-%02d %02d:%02d', {year}, mo, dy, hh, mi), '%Y-%m-%d %H:%M')"
+
+
+INFER_LISTING_YEAR_SQL = f"""
+WITH x AS (
+  SELECT *, regexp_matches(listing_date, '^\\S+-\\d{{1,2}} \\d{{1,2}}:\\d{{2}}$') AND mo > 0 AS ok
+  FROM (SELECT platform, brand_slug, snapshot_date, source_file, line_no, page_number, listing_date,
+               year(snapshot_date) AS y, snapshot_date + INTERVAL 1 DAY AS as_of,
+               CASE WHEN platform = 'ebay_fr'
+                    THEN list_position({_FR_MONTHS}, regexp_extract(listing_date, '^(\\S+)-', 1))
+                    ELSE list_position({_EN_MONTHS}, regexp_extract(listing_date, '^(\\S+)-', 1)) END AS mo,
+               TRY_CAST(regexp_extract(listing_date, '-(\\d{{1,2}}) ', 1) AS INTEGER) AS dy,
+               TRY_CAST(regexp_extract(listing_date, ' (\\d{{1,2}}):', 1) AS INTEGER) AS hh,
+               TRY_CAST(regexp_extract(listing_date, ':(\\d{{2}})$', 1) AS INTEGER) AS mi
+        FROM raw_listings)),
+s AS (
+  SELECT *, mo = 2 AND dy = 29 AS leap_day,
+         CASE WHEN ok AND NOT (mo = 2 AND dy = 29) AND {_ts_sql('y')} >= as_of THEN 1 ELSE 0 END AS fut,
+         sum(CASE WHEN page_number IS NULL OR page_number = 1 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY platform, brand_slug, snapshot_date ORDER BY source_file, line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg
+  FROM x),
+t AS (
+  SELECT *, max(fut) OVER (PARTITION BY platform, brand_slug, snapshot_date, seg ORDER BY source_file, line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stepped,
+         list_filter(range(0, 9), lambda k: ((y - k) % 4 = 0 AND ((y - k) % 100 <> 0 OR (y - k) % 400 = 0))
+                     AND {_ts_sql('y - k')} < as_of)[1] AS lk
+  FROM s)
+SELECT source_file, line_no,
+       CASE WHEN NOT coalesce(ok, false) THEN NULL
+            WHEN leap_day THEN {_ts_sql('y - lk')}
+            ELSE {_ts_sql('y - stepped')} END AS date_posted
+FROM t"""
+
+REFERENCE_SQL = {
+    "normalize_prices": NORMALIZE_PRICES_SQL,
+    "choose_effective_price": CHOOSE_EFFECTIVE_PRICE_SQL,
+    "brand_price_summary": BRAND_PRICE_SUMMARY_SQL,
+    "seller_share_by_brand": SELLER_SHARE_BY_BRAND_SQL,
+    "top_sellers_per_brand": TOP_SELLERS_PER_BRAND_SQL,
+    "listing_churn_between_snapshots": LISTING_CHURN_BETWEEN_SNAPSHOTS_SQL,
+    "listings_with_seller_profile": LISTINGS_WITH_SELLER_PROFILE_SQL,
+    "flag_payment_methods": FLAG_PAYMENT_METHODS_SQL,
+    "build_listing_keys": BUILD_LISTING_KEYS_SQL,
+    "split_locations": SPLIT_LOCATIONS_SQL,
+    "widen_attribute_map": WIDEN_ATTRIBUTE_MAP_SQL,
+    "infer_listing_year": INFER_LISTING_YEAR_SQL,
+}

@@ -62,3 +62,70 @@ def total_rating_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_vendor_followups(spark: SparkSession, root: str) -> DataFrame:
     return vendor_followups(raw_sellers(spark, root))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_FR_MONTHS = ["janv.", "févr.", "mars", "avr.", "mai", "juin", "juil.", "août", "sept.", "oct.", "nov.", "déc."]
+
+
+def _member_since_sql(col_name: str) -> str:
+    fr = col_name
+    for i, name in enumerate(_FR_MONTHS, start=1):
+        fr = f"replace({fr}, '{name}', '{i}')"
+    s = f"regexp_replace(CASE WHEN platform = 'ebay_fr' THEN {fr} ELSE {col_name} END, '^\\s+|\\s+$', '', 'g')"
+    num = (f"CASE WHEN regexp_matches({s}, '^\\d{{1,2}} \\d{{1,2}} \\d{{4}}$') THEN try_strptime("
+           f"regexp_extract({s}, '(\\d{{4}})$', 1) || '-' || regexp_extract({s}, '^\\d+ (\\d+)', 1) || '-' || "
+           f"regexp_extract({s}, '^(\\d+)', 1), '%Y-%m-%d')::DATE END")
+    cjk = (f"CASE WHEN regexp_matches({s}, '^\\d{{4}}年\\d{{1,2}}月\\d{{1,2}}日$') THEN try_strptime("
+           f"regexp_extract({s}, '^(\\d{{4}})', 1) || '-' || regexp_extract({s}, '年(\\d+)月', 1) || '-' || "
+           f"regexp_extract({s}, '月(\\d+)日', 1), '%Y-%m-%d')::DATE END")
+    return f"coalesce({num}, {cjk})"
+
+
+def _digits_sql(c: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_replace({c}, '[^0-9]', '', 'g'), '') AS BIGINT)"
+
+
+def _first_number_sql(c: str) -> str:
+    return f"TRY_CAST(replace(NULLIF(regexp_extract({c}, '(\\d+(?:[.,]\\d+)?)', 1), ''), ',', '.') AS DOUBLE)"
+
+
+NORMALIZE_MEMBER_SINCE_SQL = f"SELECT source_file, line_no, {_member_since_sql('member_since')} AS member_since FROM raw_sellers"
+
+
+def _whole_sql(c: str) -> str:
+    t = f"regexp_replace(replace({c}, ',', ''), '^\\s+|\\s+$', '', 'g')"
+    return f"coalesce(CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS BIGINT) END, 0)"
+
+
+TOTAL_RATING_COUNTS_SQL = f"""
+SELECT source_file, line_no,
+       {_whole_sql('positive_count')} + {_whole_sql('neutral_count')} + {_whole_sql('negative_count')} AS total
+FROM raw_sellers"""
+
+DERIVE_VENDOR_FOLLOWUPS_SQL = """
+SELECT source_file, line_no,
+       array_to_string(string_split(url, '/')[1:3], '/') || '/fdbk/update_feedback_profile?url=username%3D' || name
+         || '%26filter%3Dfeedback_page%253AAll%252Cperiod%253ATWELVE_MONTHS%26page_id%3D1%26limit%3D100&module=%3Fmodules%3DFEEDBACK_SUMMARY'
+         AS feedback_url,
+       products_url || '&_ipg=200&' AS inventory_url
+FROM raw_sellers WHERE name IS NOT NULL AND products_url IS NOT NULL"""
+
+CLEAN_EBAY_SELLERS_SQL = f"""
+SELECT platform, brand_slug, snapshot_date, split_part(url, '?', 1) AS url, name, description,
+       {_first_number_sql('rating')} / 100 AS rating, {_digits_sql('rating_count')} AS rating_count, location,
+       {_member_since_sql('member_since')} AS member_since,
+       {_digits_sql('positive_count')} AS positive_rating_count, {_digits_sql('neutral_count')} AS neutral_rating_count,
+       {_digits_sql('negative_count')} AS negative_rating_count,
+       replace(rating_description, '|', ' | ') AS rating_description,
+       split_part(products_url, '?', 1) AS products_url, split_part(store_url, '?', 1) AS store_url,
+       split_part(feedback_url, '?', 1) AS feedback_url, source_file, line_no
+FROM raw_sellers"""
+
+REFERENCE_SQL = {
+    "normalize_member_since": NORMALIZE_MEMBER_SINCE_SQL,
+    "total_rating_counts": TOTAL_RATING_COUNTS_SQL,
+    "derive_vendor_followups": DERIVE_VENDOR_FOLLOWUPS_SQL,
+    "clean_ebay_sellers": CLEAN_EBAY_SELLERS_SQL,
+}

@@ -265,3 +265,93 @@ def clean_resale_listings(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_STRIP_SQL = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_TITLE_SQL = ("array_to_string(list_transform(regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+              "lambda w: upper(w[1]) || lower(w[2:])), '')")
+
+CATEGORIZE_FROM_SLASH_PATH_SQL = f"""
+WITH l AS (
+  SELECT source_file, line_no, category_path, brand_slug,
+         list_transform(list_filter(list_transform(string_split(category_path, '/'), lambda x: {_STRIP_SQL.format(x='x')}),
+                                    lambda x, i: i > 1 AND x <> ''),
+                        lambda x: replace(replace(x, 'Women''s ', ''), 'Men''s ', '')) AS rest
+  FROM resale_listings WHERE platform = 'mercari_com'),
+k AS (SELECT *, list_transform(list_filter(rest, lambda x: x NOT IN ('Men', 'Women')
+                                                 AND replace(lower(x), ' ', '_') IS DISTINCT FROM brand_slug),
+                               lambda x: upper(x[1]) || lower(x[2:])) AS kept FROM l)
+SELECT source_file, line_no,
+       CASE WHEN list_contains(rest, 'Men') THEN 'Men' WHEN list_contains(rest, 'Women') THEN 'Women' END AS gender,
+       CASE WHEN category_path IS NOT NULL THEN array_to_string(kept, ' | ') END AS category,
+       kept[1] AS category_1, kept[2] AS category_2
+FROM k"""
+
+CATEGORIZE_FROM_COLUMNS_SQL = f"""
+WITH p AS (SELECT source_file, line_no, category_path,
+                  NULLIF({_STRIP_SQL.format(x="split_part(category_path, '|', 1)")}, '') AS c1,
+                  CASE WHEN contains(category_path, '|') THEN
+                    NULLIF({_STRIP_SQL.format(x="substr(category_path, strpos(category_path, '|') + 1)")}, '') END AS c2
+           FROM resale_listings WHERE platform = 'poshmark_com')
+SELECT source_file, line_no,
+       CASE WHEN category_path IS NOT NULL THEN concat_ws(' | ', c1, c2) END AS category,
+       c1 AS category_1, c2 AS category_2
+FROM p"""
+
+_GENDER_LIST = "[" + ", ".join(f"'{w}'" for w in reversed(categories.URL_GENDER_SEGMENTS)) + "]"
+
+CATEGORIZE_FROM_URL_PATH_SQL = f"""
+WITH s AS (
+  SELECT source_file, line_no, url,
+         list_filter(string_split(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/]*)?([^?#]*)', 1), '/'),
+                     lambda x: x <> '') AS segs0
+  FROM resale_listings WHERE platform = 'vinted_v1_fr'),
+t AS (SELECT *, list_filter(segs0, lambda x, i: i < len(segs0)) AS segs FROM s),
+c AS (SELECT *, list_filter({_GENDER_LIST}, lambda w: list_contains(segs, w))[1] AS g,
+             list_transform(list_filter(segs, lambda x: NOT list_contains({_GENDER_LIST}, x)),
+                            lambda x: {_TITLE_SQL.format(x="replace(x, '-', ' ')")}) AS cats
+      FROM t)
+SELECT source_file, line_no, {_TITLE_SQL.format(x='g')} AS gender,
+       CASE WHEN url IS NOT NULL THEN array_to_string(cats, ' | ') END AS category,
+       cats[1] AS category_1, cats[2] AS category_2, cats[3] AS category_3
+FROM c"""
+
+LAST_RESALE_ROW_PER_URL_SQL = """
+SELECT platform, brand_slug, snapshot_date, url, price, source_file, line_no
+FROM resale_listings WHERE platform = 'vinted_v1_fr'
+QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, url
+                           ORDER BY source_file DESC, line_no DESC) = 1"""
+
+DISTINCT_RESALE_VENDORS_SQL = """
+SELECT platform, brand_slug, snapshot_date, vendor_ref, count(*) AS listings
+FROM resale_listings WHERE platform = 'leboncoin_fr' GROUP BY ALL"""
+
+SELECT_PRIMARY_IMAGE_SQL = """
+SELECT source_file, line_no, split_part(images, '|', 1) AS image FROM resale_listings WHERE platform = 'vinted_v1_fr'"""
+
+COMPOSE_LOCATIONS_SQL = f"""
+SELECT source_file, line_no,
+       {_STRIP_SQL.format(x="regexp_replace(concat_ws(', ', NULLIF(zipcode, ''), NULLIF(city, ''), NULLIF(region, ''), NULLIF(country, '')), '^,+|,+$', '', 'g')")} AS location
+FROM resale_listings WHERE platform = 'leboncoin_fr'"""
+
+_ISO_SQL = "regexp_replace(posted_at, '^\\s+|\\s+$', '', 'g')"
+
+NORMALIZE_ISO_TIMESTAMPS_SQL = f"""
+WITH t AS (SELECT source_file, line_no,
+                  CASE WHEN regexp_matches({_ISO_SQL}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(Z|[+-]\\d{{2}}:\\d{{2}})?$')
+                       THEN try_strptime(substr({_ISO_SQL}, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS ts
+           FROM resale_listings)
+SELECT source_file, line_no, ts AS date_posted, ts::DATE AS posted_date FROM t"""
+
+REFERENCE_SQL = {
+    "categorize_from_slash_path": CATEGORIZE_FROM_SLASH_PATH_SQL,
+    "categorize_from_columns": CATEGORIZE_FROM_COLUMNS_SQL,
+    "categorize_from_url_path": CATEGORIZE_FROM_URL_PATH_SQL,
+    "last_resale_row_per_url": LAST_RESALE_ROW_PER_URL_SQL,
+    "distinct_resale_vendors": DISTINCT_RESALE_VENDORS_SQL,
+    "select_primary_image": SELECT_PRIMARY_IMAGE_SQL,
+    "compose_locations": COMPOSE_LOCATIONS_SQL,
+    "normalize_iso_timestamps": NORMALIZE_ISO_TIMESTAMPS_SQL,
+}

@@ -125,3 +125,37 @@ def clean_catalog_vendors(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _share_sql(c: str) -> str:
+    part = f"regexp_replace(replace(split_part({c}, '/', -1), '%', ''), '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({part}, '^[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST({part} AS DOUBLE) / 100 END"
+
+
+_COUNT_SQL = ("CASE WHEN regexp_matches(regexp_replace(split_part(count_timeline, '/', -1), '[, ]', '', 'g'), '^[0-9]+$') "
+              "THEN TRY_CAST(regexp_replace(split_part(count_timeline, '/', -1), '[, ]', '', 'g') AS BIGINT) END")
+
+EXTRACT_LIFETIME_RATINGS_SQL = f"""
+SELECT source_file, line_no, {_share_sql('positive_timeline')} AS positive, {_share_sql('neutral_timeline')} AS neutral,
+       {_share_sql('negative_timeline')} AS negative, {_COUNT_SQL} AS rating_count,
+       {_share_sql('positive_timeline')} AS rating
+FROM shop_profiles WHERE platform = 'amazon_fr'"""
+
+STRIP_VENDOR_LABELS_SQL = """
+SELECT source_file, line_no, regexp_replace(replace(replace(capital, 'EUR', ''), '€', ''), '^\\s+|\\s+$', '', 'g') AS capital
+FROM shop_profiles"""
+
+APPEND_HOUSE_VENDOR_SQL = f"""
+SELECT platform, brand_slug, snapshot_date, '{AMAZON_SELLER_PREFIX}' || vendor_ref AS url, name, source_file, line_no
+FROM shop_profiles WHERE platform = 'amazon_fr'
+UNION ALL
+SELECT DISTINCT platform, brand_slug, snapshot_date, '{AMAZON_HOUSE_URL}', '{AMAZON_HOUSE_NAME}', NULL, NULL
+FROM shop_profiles WHERE platform = 'amazon_fr'"""
+
+REFERENCE_SQL = {
+    "extract_lifetime_ratings": EXTRACT_LIFETIME_RATINGS_SQL,
+    "strip_vendor_labels": STRIP_VENDOR_LABELS_SQL,
+    "append_house_vendor": APPEND_HOUSE_VENDOR_SQL,
+}
