@@ -62,7 +62,7 @@ def pending_search_pages(captures: DataFrame, ledger: DataFrame) -> DataFrame:
     done = _ledger_stage(ledger, "search", cut=False)
     for key in ("seed_url", "url"):
         pages = pages.join(done.withColumnRenamed("_done", key), [*SCOPE, key], "left_anti")
-    return pages
+    return pages.select(*SCOPE, "seed_url", "url")
 
 
 def pending_listings(hits: DataFrame, ledger: DataFrame) -> DataFrame:

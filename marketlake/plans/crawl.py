@@ -196,3 +196,74 @@ def crawl_seller_profiles(spark: SparkSession, root: str) -> DataFrame:
 def crawl_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
     """Ledger keys of every usable capture."""
     return crawl.ledger_entries(captures(spark, root))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+_REASON_SQL = """CASE WHEN contains(body, 'Sign in for the best experience') THEN 'sign_in'
+            WHEN contains(body, 'The request could not be satisfied.') THEN 'request_error'
+            WHEN contains(body, 'Robot Check') THEN 'robot_check'
+            WHEN length(body) < 100 THEN 'too_short' END"""
+
+FLAG_BLOCKED_PAGES_SQL = f"""
+SELECT capture_id, ({_REASON_SQL}) IS NULL AS is_valid, {_REASON_SQL} AS reason FROM page_captures"""
+
+SELECT_PAGE_CAPTURE_SQL = f"""
+WITH c AS (SELECT platform, brand_slug, snapshot_date,
+                  CASE WHEN kind IN ('item', 'vendor') THEN split_part(url, '?', 1) ELSE url END AS page_url,
+                  kind, capture_id, fetched_at, ({_REASON_SQL}) IS NULL AS usable
+           FROM page_captures),
+a AS (SELECT platform, brand_slug, snapshot_date, page_url, count(*) AS attempts FROM c GROUP BY ALL),
+b AS (SELECT * FROM c WHERE usable
+      QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, page_url
+                                 ORDER BY fetched_at, capture_id) = 1)
+SELECT b.platform, b.brand_slug, b.snapshot_date, b.page_url, b.kind, b.capture_id, a.attempts
+FROM b JOIN a USING (platform, brand_slug, snapshot_date, page_url)"""
+
+PENDING_SEARCH_PAGES_SQL = """
+SELECT DISTINCT platform, brand_slug, snapshot_date, seed_url, url FROM page_captures p
+WHERE kind = 'search' AND NOT EXISTS (
+  SELECT 1 FROM crawl_ledger l WHERE l.stage = 'search' AND l.platform = p.platform AND l.brand_slug = p.brand_slug
+    AND l.snapshot_date = p.snapshot_date AND (l.url = p.seed_url OR l.url = p.url))"""
+
+PENDING_LISTINGS_SQL = """
+WITH h AS (SELECT platform, brand_slug, snapshot_date, split_part(extracted_urls, '?', 1) AS item_url, page_number,
+                  extracted_title, listing_date, source_file, line_no
+           FROM search_hits
+           QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, split_part(extracted_urls, '?', 1)
+                                      ORDER BY source_file, line_no) = 1)
+SELECT * FROM h WHERE NOT EXISTS (
+  SELECT 1 FROM crawl_ledger l WHERE l.stage = 'item' AND l.platform = h.platform AND l.brand_slug = h.brand_slug
+    AND l.snapshot_date = h.snapshot_date AND split_part(l.url, '?', 1) = h.item_url)"""
+
+PENDING_VENDORS_SQL = """
+WITH v AS (SELECT platform, brand_slug, snapshot_date, split_part(seller_url, '?', 1) AS vendor_url, seller_name
+           FROM raw_listings WHERE seller_url IS NOT NULL AND length(seller_url) >= 3
+           QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, split_part(seller_url, '?', 1)
+                                      ORDER BY source_file, line_no) = 1)
+SELECT * FROM v WHERE NOT EXISTS (
+  SELECT 1 FROM crawl_ledger l WHERE l.stage = 'vendor' AND l.platform = v.platform AND l.brand_slug = v.brand_slug
+    AND l.snapshot_date = v.snapshot_date AND split_part(l.url, '?', 1) = v.vendor_url)"""
+
+_SPAN = "json_extract_string(card, '$.feedbackInfo.{path}.textSpans[0].text')"
+
+EXTRACT_VENDOR_FEEDBACK_SQL = f"""
+WITH c AS (
+  SELECT capture_id, seed_url AS vendor_url,
+         unnest(json_extract(body, '$.modules.FEEDBACK_SUMMARY.feedbackView.feedbackCards')::JSON[]) AS card,
+         generate_subscripts(json_extract(body, '$.modules.FEEDBACK_SUMMARY.feedbackView.feedbackCards')::JSON[], 1) AS card_no
+  FROM page_captures WHERE kind = 'feedback' AND json_valid(body))
+SELECT capture_id, card_no::INTEGER AS card_no, vendor_url, {_SPAN.format(path='comment')} AS comment,
+       {_SPAN.format(path='item.itemTitle')} AS product,
+       NULLIF(concat_ws('. ', {_SPAN.format(path='item.itemPrice')}, {_SPAN.format(path='item.note')}), '') AS price_note,
+       {_SPAN.format(path='context')} AS buyer, {_SPAN.format(path='contextTime')} AS feedback_date
+FROM c"""
+
+REFERENCE_SQL = {
+    "flag_blocked_pages": FLAG_BLOCKED_PAGES_SQL,
+    "select_page_capture": SELECT_PAGE_CAPTURE_SQL,
+    "pending_search_pages": PENDING_SEARCH_PAGES_SQL,
+    "pending_listings": PENDING_LISTINGS_SQL,
+    "pending_vendors": PENDING_VENDORS_SQL,
+    "extract_vendor_feedback": EXTRACT_VENDOR_FEEDBACK_SQL,
+}

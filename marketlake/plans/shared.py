@@ -131,3 +131,89 @@ def conform_vendors(spark: SparkSession, root: str) -> DataFrame:
         p = _typed(conform(p, VENDOR_COLUMNS), VENDOR_TYPES)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+def _first_number_sql(c: str) -> str:
+    return f"TRY_CAST(replace(NULLIF(regexp_extract({c}, '(\\d+(?:[.,]\\d+)?)', 1), ''), ',', '.') AS DOUBLE)"
+
+
+def _digits_sql(c: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_replace({c}, '[^0-9]', '', 'g'), '') AS BIGINT)"
+
+
+NORMALIZE_RATINGS_SQL = f"""
+SELECT 'catalog_products' AS table_name, source_file, line_no,
+       CASE WHEN platform = 'rakuten_fr' AND NOT coalesce(regexp_matches(rating_count, '[1-9]'), false) THEN NULL
+            ELSE {_first_number_sql('rating')} / 5 END AS rating
+FROM catalog_products WHERE platform IN ('amazon_fr', 'rakuten_fr')
+UNION ALL
+SELECT 'raw_sellers', source_file, line_no, {_first_number_sql('rating')} / 100 FROM raw_sellers"""
+
+NORMALIZE_COUNTS_SQL = f"""
+SELECT 'catalog_products' AS table_name, source_file, line_no, {_digits_sql('rating_count')} AS rating_count
+FROM catalog_products
+UNION ALL
+SELECT 'shop_profiles', source_file, line_no, {_digits_sql('rating_count')} FROM shop_profiles"""
+
+NORMALIZE_CONDITIONS_SQL = """
+SELECT 'raw_listings' AS table_name, source_file, line_no,
+       split_part(CASE WHEN json_valid(description) THEN
+                    json_extract_string(description, CASE WHEN platform = 'ebay_fr' THEN '$."État:"'
+                                                          ELSE '$."Condition:"' END) END, ':', 1) AS condition
+FROM raw_listings
+UNION ALL
+SELECT 'catalog_offers', source_file, line_no, replace(condition, 'Produit', '')
+FROM catalog_offers WHERE platform = 'rakuten_fr'"""
+
+BUILD_VENDOR_URLS_SQL = """
+SELECT 'catalog_offers' AS table_name, source_file, line_no,
+       CASE WHEN platform = 'amazon_fr' THEN
+              CASE WHEN vendor_ref IS NULL OR vendor_ref = '' THEN 'https://www.amazon.fr'
+                   ELSE 'https://www.amazon.fr/sp?seller=' || vendor_ref END
+            ELSE 'https://fr.shopping.rakuten.com/boutique/' || vendor_ref END AS vendor_url
+FROM catalog_offers WHERE platform IN ('amazon_fr', 'rakuten_fr')
+UNION ALL
+SELECT 'resale_listings', source_file, line_no,
+       CASE WHEN platform = 'poshmark_com' THEN 'https://poshmark.com/closet/'
+            ELSE 'https://www.leboncoin.fr/profil/' END || vendor_ref
+FROM resale_listings WHERE platform IN ('poshmark_com', 'leboncoin_fr')"""
+
+
+def _dmy_sql(c: str) -> str:
+    s = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({s}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') THEN "
+            f"try_strptime(split_part({s}, '/', 3) || '-' || split_part({s}, '/', 2) || '-' || split_part({s}, '/', 1),"
+            f" '%Y-%m-%d')::DATE END")
+
+
+_POSTED = ("regexp_replace(CASE WHEN json_valid(details) THEN json_extract_string(details, '$.Posted') END,"
+           " '^\\s+|\\s+$', '', 'g')")
+
+NORMALIZE_LOCAL_DATES_SQL = f"""
+SELECT 'shop_profiles' AS table_name, source_file, line_no, {_dmy_sql('registration_date')} AS date_1,
+       {_dmy_sql('last_online')} AS date_2
+FROM shop_profiles
+UNION ALL
+SELECT 'resale_listings', source_file, line_no,
+       CASE WHEN regexp_matches({_POSTED}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{2}}$') THEN
+         try_strptime((CASE WHEN split_part({_POSTED}, '/', 3)::INT >= 69 THEN 1900 ELSE 2000 END
+                       + split_part({_POSTED}, '/', 3)::INT)::VARCHAR || '-' || split_part({_POSTED}, '/', 1)
+                      || '-' || split_part({_POSTED}, '/', 2), '%Y-%m-%d')::DATE END,
+       NULL::DATE
+FROM resale_listings WHERE platform = 'mercari_com'"""
+
+DROP_UNUSABLE_VENDORS_SQL = """
+SELECT 'raw_sellers' AS table_name, source_file, line_no FROM raw_sellers WHERE length(url) >= 3
+UNION ALL
+SELECT 'shop_profiles', source_file, line_no FROM shop_profiles WHERE platform <> 'rakuten_fr' OR name IS NOT NULL"""
+
+REFERENCE_SQL = {
+    "normalize_ratings": NORMALIZE_RATINGS_SQL,
+    "normalize_counts": NORMALIZE_COUNTS_SQL,
+    "normalize_conditions": NORMALIZE_CONDITIONS_SQL,
+    "build_vendor_urls": BUILD_VENDOR_URLS_SQL,
+    "normalize_local_dates": NORMALIZE_LOCAL_DATES_SQL,
+    "drop_unusable_vendors": DROP_UNUSABLE_VENDORS_SQL,
+}

@@ -1,11 +1,19 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL states exactly.
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
 
-Each statement lives beside its job as a module constant; this module only gathers
-them by job name. Input tables are referenced by their names.
+Each statement lives beside its job as a module constant (``REFERENCE_SQL`` in each
+plan module); this module gathers them by job name. Input tables are referenced by
+their names.
 """
 
 from __future__ import annotations
 
+from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, shared, shops
+
+_MODULES = (ebay_listings, ebay_sellers, catalog, shops, resale, shared, crawl)
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    out: dict[str, str] = {}
+    for module in _MODULES:
+        out.update(module.REFERENCE_SQL)
+    return out

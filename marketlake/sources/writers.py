@@ -1,13 +1,15 @@
 """Writing stage tables, clean snapshots and the crawl ledger.
 
 Every write goes through Spark's writers, so it is distributed and commits atomically per
-job. Appends add new files and never rewrite earlier ones. Snapshot writes overwrite only
-the (platform, brand_slug, snapshot_date) partitions present in the new data, so a job
-can be rerun for one snapshot without touching the rest.
+job. Appends add new files and never rewrite earlier ones. Snapshot writes replace only
+the snapshot dates present in the new data, so a job can be rerun for one snapshot date
+without touching the others.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import SCOPE
@@ -41,14 +43,43 @@ def append_stage_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+SNAPSHOT_PARTITIONS = ["snapshot_date", "platform", "brand_slug"]
+
+
 def write_clean_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a clean table partitioned by scope, replacing only the snapshots present in
-    ``df`` and leaving every other partition as it was."""
-    writer = (df.write.mode("overwrite").format(fmt).partitionBy(*SCOPE)
-              .option("partitionOverwriteMode", "dynamic"))
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.save(path)
+    """Write a clean table partitioned by scope, replacing every snapshot date present in
+    ``df`` (all its platforms and brands) and leaving other dates intact.
+
+    The layout is ``snapshot_date=/platform=/brand_slug=``: a snapshot date leads, so a
+    rerun of one date is a static overwrite of that date's subtree. The rewrite goes
+    through a catalog table over the same folder with ``INSERT OVERWRITE ... PARTITION
+    (snapshot_date = d, platform, brand_slug)``; the table is external, so dropping its
+    definition afterwards keeps the data.
+    """
+    spark = df.sparkSession
+    data_cols = [c for c in df.columns if c not in SNAPSHOT_PARTITIONS]
+    if not _table_exists(spark, path):
+        df.select(*data_cols, *SNAPSHOT_PARTITIONS).write.format(fmt).partitionBy(*SNAPSHOT_PARTITIONS).save(path)
+        return
+    name = f"clean_snapshot_{uuid.uuid4().hex}"
+    view = f"{name}_rows"
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                    for f in df.select(*data_cols, *SNAPSHOT_PARTITIONS).schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} PARTITIONED BY ({', '.join(SNAPSHOT_PARTITIONS)}) "
+              f"LOCATION '{path}' OPTIONS (partitionOverwriteMode 'static')")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        df.createOrReplaceTempView(view)
+        # The snapshot dates being written: one row per date, a bounded list.
+        dates = [r[0] for r in df.select("snapshot_date").distinct().collect()]
+        cols = ", ".join(f"`{c}`" for c in data_cols)
+        for d in dates:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (snapshot_date = DATE'{d.isoformat()}', "
+                      f"platform, brand_slug) SELECT {cols}, platform, brand_slug FROM {view} "
+                      f"WHERE snapshot_date = DATE'{d.isoformat()}'")
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 LEDGER_COLUMNS = [*SCOPE, "stage", "url"]
