@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from marketlake import SCOPE
 
 QUANTILE_ACCURACY = 10_000  # relative rank error 1/10,000
-DISTINCT_RSD = 0.01
+# HLL sketch size (log2 of buckets): about 0.8% relative standard error on large groups;
+# small groups stay in the sketch's exact list/set modes.
+HLL_LG_K = 14
 
 
 def price_summary(priced: DataFrame) -> DataFrame:
@@ -95,11 +97,16 @@ def churn(items: DataFrame) -> DataFrame:
 
 
 def approx_distinct(sellers: DataFrame, items: DataFrame) -> DataFrame:
-    """Approximate distinct sellers and items per scope (HyperLogLog++, 1% target)."""
-    s = (sellers.where(F.col("seller").isNotNull()).groupBy(*SCOPE)
-         .agg(F.approx_count_distinct("seller", DISTINCT_RSD).alias("sellers")))
-    i = (items.where(F.col("item").isNotNull()).groupBy(*SCOPE)
-         .agg(F.approx_count_distinct("item", DISTINCT_RSD).alias("items")))
-    return (s.join(i, list(SCOPE), "full")
+    """Approximate distinct sellers and items per scope.
+
+    DataSketches HLL sketches merge map-side, so a hot scope costs one small sketch per
+    task. Unlike ``approx_count_distinct`` they count small groups exactly, which keeps
+    every row's error small, not only the average.
+    """
+    def count(df: DataFrame, col: str, name: str) -> DataFrame:
+        return (df.where(F.col(col).isNotNull()).groupBy(*SCOPE)
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).alias(name)))
+
+    return (count(sellers, "seller", "sellers").join(count(items, "item", "items"), list(SCOPE), "full")
             .select(*SCOPE, F.coalesce("sellers", F.lit(0)).cast("bigint").alias("sellers"),
                     F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
