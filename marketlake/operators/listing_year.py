@@ -18,42 +18,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import SCOPE
-from marketlake.functions.dates import ENGLISH_MONTH_ABBREVIATIONS, FRENCH_MONTH_ABBREVIATIONS, month_number
+from marketlake.functions.dates import ENGLISH_MONTH_ABBREVIATIONS, FRENCH_MONTH_ABBREVIATIONS
 
-_LISTING_DATE = r"^(\S+)-(\d{1,2}) (\d{1,2}):(\d{2})$"
+_LISTING_DATE = r"^(\\S+)-(\\d{1,2}) (\\d{1,2}):(\\d{2})$"
 
 
-def _parts(text: Column, french: Column):
-    word = F.regexp_extract(text, _LISTING_DATE, 1)
-    month = F.when(french, month_number(word, FRENCH_MONTH_ABBREVIATIONS)).otherwise(
-        month_number(word, ENGLISH_MONTH_ABBREVIATIONS))
-    ok = text.rlike(_LISTING_DATE) & month.isNotNull()
-    day, hour, minute = (F.regexp_extract(text, _LISTING_DATE, i).cast("int") for i in (2, 3, 4))
-    return ok, month, day, hour, minute
+def _month_case(word: str, names: list[str]) -> str:
+    whens = " ".join(f"WHEN {word} = '{n}' THEN {i}" for i, n in enumerate(names, start=1))
+    return f"CASE {whens} END"
 
 
-def _at(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d %02d:%02d:00", year, month, day, hour, minute)
-    return F.when((hour < 24) & (minute < 60), text).try_cast("timestamp_ntz")
+def _at(year: str) -> str:
+    """SQL for the listing time in ``year`` (NULL for an impossible date)."""
+    return (f"try_cast(CASE WHEN _hh < 24 AND _mi < 60 THEN format_string('%04d-%02d-%02d %02d:%02d:00', "
+            f"{year}, _mo, _dy, _hh, _mi) END AS timestamp_ntz)")
 
 
-def _is_leap(y: Column) -> Column:
-    return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+_LEAP = "(({y}) % 4 = 0 AND (({y}) % 100 <> 0 OR ({y}) % 400 = 0))"
 
 
 def infer_listing_year(df: DataFrame, text_col: str = "listing_date", french: Column | None = None,
                        out_col: str = "date_posted") -> DataFrame:
     """Add ``out_col`` (timestamp_ntz). Needs scope, source_file, line_no, page_number."""
     french = french if french is not None else F.col("platform") == "ebay_fr"
-    ok, month, day, hour, minute = _parts(F.col(text_col), french)
-    snap_year = F.year("snapshot_date")
-    as_of = F.date_add("snapshot_date", 1).cast("timestamp_ntz")  # exclusive end of the day
-    leap_day = ok & (month == 2) & (day == 29)
-    in_snap_year = _at(snap_year, month, day, hour, minute)
-    rows = df.select(
+    word = f"regexp_extract({text_col}, '{_LISTING_DATE}', 1)"
+    parts = df.select(
         "*",
-        F.coalesce(F.col("page_number") == 1, F.col("page_number").isNull()).cast("int").alias("_p1"),
-        F.coalesce(ok & ~leap_day & (in_snap_year >= as_of), F.lit(False)).cast("int").alias("_fut"),
+        F.when(french, F.expr(_month_case(word, FRENCH_MONTH_ABBREVIATIONS)))
+        .otherwise(F.expr(_month_case(word, ENGLISH_MONTH_ABBREVIATIONS))).alias("_mo"),
+        *[F.expr(f"try_cast(regexp_extract({text_col}, '{_LISTING_DATE}', {i}) AS int)").alias(name)
+          for i, name in ((2, "_dy"), (3, "_hh"), (4, "_mi"))],
+        F.expr("year(snapshot_date)").alias("_y"),
+        F.expr("cast(date_add(snapshot_date, 1) AS timestamp_ntz)").alias("_as_of"),  # exclusive end of the day
+    )
+    parts = parts.select("*", F.expr(f"coalesce({text_col} rlike '{_LISTING_DATE}' AND _mo IS NOT NULL, false)").alias("_ok"))
+    parts = parts.select("*", F.expr("_ok AND _mo = 2 AND _dy = 29").alias("_leap_day"))
+    rows = parts.select(
+        "*",
+        F.expr("CAST(coalesce(page_number = 1, page_number IS NULL) AS int)").alias("_p1"),
+        F.expr(f"CAST(coalesce(_ok AND NOT _leap_day AND {_at('_y')} >= _as_of, false) AS int)").alias("_fut"),
     )
     in_file = Window.partitionBy(*SCOPE, "source_file").orderBy("line_no")
     running = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -80,12 +83,10 @@ def infer_listing_year(df: DataFrame, text_col: str = "listing_date", french: Co
                          F.coalesce(F.lag("_out").over(by_file), F.lit(0)).alias("_carry"))
 
     rows = rows.join(files, [*SCOPE, "source_file"], "left")
-    stepped = F.when(F.col("_seg") == 0, F.greatest("_carry", "_stepped")).otherwise(F.col("_stepped"))
-    year = snap_year - stepped
-    leap_years = F.filter(F.transform(F.sequence(F.lit(0), F.lit(8)), lambda k: snap_year - k),
-                          lambda y: _is_leap(y) & (_at(y, F.lit(2), F.lit(29), hour, minute) < as_of))
-    leap_year = F.try_element_at(leap_years, F.lit(1))
-    value = (F.when(~ok, F.lit(None).cast("timestamp_ntz"))
-             .when(leap_day, _at(leap_year, month, day, hour, minute))
-             .otherwise(_at(year, month, day, hour, minute)))
-    return rows.withColumn(out_col, value).drop("_p1", "_fut", "_seg", "_stepped", "_carry")
+    stepped = "CASE WHEN _seg = 0 THEN greatest(_carry, _stepped) ELSE _stepped END"
+    leap_year = (f"try_element_at(filter(transform(sequence(0, 8), k -> _y - k), "
+                 f"y -> {_LEAP.format(y='y')} AND {_at('y')} < _as_of), 1)")
+    value = F.expr(f"CASE WHEN NOT _ok THEN CAST(NULL AS timestamp_ntz) "
+                   f"WHEN _leap_day THEN {_at(leap_year)} ELSE {_at(f'_y - ({stepped})')} END")
+    return rows.withColumn(out_col, value).drop("_p1", "_fut", "_seg", "_stepped", "_carry", "_mo", "_dy",
+                                                "_hh", "_mi", "_y", "_as_of", "_ok", "_leap_day")
