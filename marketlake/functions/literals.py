@@ -20,11 +20,16 @@ _BARE = r"(?<=[:\[,]\s{{0,8}}){word}(?=\s*[,}}\]])"
 
 
 def literal_to_json(c: Column | str) -> Column:
-    """Rewrite Python literal text so that Spark's JSON reader accepts it."""
-    t = F.regexp_replace(col(c), r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    """Rewrite Python literal text so that Spark's JSON reader accepts it.
+
+    The regex passes only run on text that holds a ``\\x`` escape or a bare Python
+    word; JSON text passes through untouched.
+    """
+    text = col(c)
+    t = F.regexp_replace(text, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
     for word, repl in (("None", "null"), ("True", "true"), ("False", "false")):
         t = F.regexp_replace(t, _BARE.format(word=word), repl)
-    return t
+    return F.when(text.rlike(r"\\x|None|True|False"), t).otherwise(text)
 
 
 def parse_object(c: Column | str) -> Column:
@@ -32,6 +37,11 @@ def parse_object(c: Column | str) -> Column:
     return F.from_json(literal_to_json(c), "map<string,string>", JSON_OPTIONS)
 
 
+def parse_json_object(c: Column | str) -> Column:
+    """Strict JSON object text as ``map<string,string>``; NULL when it is not JSON."""
+    return F.from_json(col(c), "map<string,string>", {"allowSingleQuotes": "false"})
+
+
 def parse_string_list(c: Column | str) -> Column:
     """JSON or Python list text as ``array<string>``; NULL when unreadable."""
     return F.from_json(literal_to_json(c), "array<string>", JSON_OPTIONS)
@@ -51,14 +61,26 @@ def lookup_last(m: Column, key: str | Column) -> Column:
     """The value of the last entry with this key, or NULL."""
     k = F.lit(key) if isinstance(key, str) else key
     hit = last_match(F.map_entries(m), lambda e: e["key"] == k)
-    return hit["value"]
+    no_repeats = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
+    return F.when(no_repeats, F.try_element_at(m, k)).otherwise(hit["value"])
 
 
 def last_per_key(ents: Column) -> Column:
     """Collapse entries to one per key (first-appearance order), keeping the last value."""
     keys = F.array_distinct(F.transform(ents, lambda e: e["key"]))
-    return F.transform(
+    collapsed = F.transform(
         keys,
         lambda k: F.struct(k.alias("key"),
                            last_match(ents, lambda e: e["key"] == k)["value"].alias("value")),
     )
+    return F.when(F.size(keys) == F.size(ents), ents).otherwise(collapsed)
+
+
+def last_wins_map(m: Column) -> Column:
+    """The map with repeated keys collapsed to their last value (a Python dict's rule),
+    so later lookups are plain ``try_element_at`` calls. Maps without repeats (the usual
+    case, found by a hashed ``array_distinct``) are returned as they are."""
+    ents = F.map_entries(m)
+    n = F.size(ents)
+    kept = F.filter(ents, lambda e, i: ~F.exists(F.slice(ents, i + 2, n), lambda x: x["key"] == e["key"]))
+    return F.when(F.size(F.array_distinct(F.map_keys(m))) == F.size(m), m).otherwise(F.map_from_entries(kept))

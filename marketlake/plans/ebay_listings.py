@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions import categories
-from marketlake.functions.literals import lookup_last, parse_object
+from marketlake.functions.literals import last_wins_map, parse_json_object
 from marketlake.functions.money import parse_price
 from marketlake.functions.text import cut_query, nth, strip_ws, title_case
 from marketlake.operators import reports
@@ -53,9 +53,15 @@ def condition_key() -> Column:
     return F.when(_french(), F.lit(FRENCH_CONDITION_KEY)).otherwise(F.lit("Condition:"))
 
 
+def item_specifics(description: Column | str = "description") -> Column:
+    """The description's item specifics as a map, the last repeat of a key winning."""
+    return last_wins_map(parse_json_object(description))
+
+
 def attribute_value(attrs: Column, key: str) -> Column:
+    """Value of an item specific in a map from :func:`item_specifics`."""
     k = condition_key() if key == "Condition:" else F.lit(key)
-    return lookup_last(attrs, k)
+    return F.try_element_at(attrs, k)
 
 
 def price_columns() -> list[Column]:
@@ -161,7 +167,7 @@ def listings_with_seller_profile(spark: SparkSession, root: str) -> DataFrame:
 def widen_attribute_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per line and listed item-specific key present with a value."""
     df = raw_listings(spark, root).select("platform", *FILE_ORDER,
-                                          parse_object("description").alias("attrs"))
+                                          item_specifics().alias("attrs"))
     pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), attribute_value(F.col("attrs"), key).alias("value"))
                       for key, name in ITEM_SPECIFIC_KEYS])
     return (df.select(*FILE_ORDER, F.explode(pairs).alias("a"))
@@ -207,7 +213,7 @@ EXTRA_ATTRIBUTES = [(k, n) for k, n in ITEM_SPECIFIC_KEYS if n != "condition"]
 def clean_ebay_listings(spark: SparkSession, root: str) -> DataFrame:
     """Both eBay exports as shared listings plus 46 eBay columns, one row per line."""
     df = add_listing_year(raw_listings(spark, root))
-    attrs = parse_object("description")
+    attrs = item_specifics()
     buy, bid, ship = parse_price("price_buy_it_now"), parse_price("price_bidding"), parse_price("shipping_price")
     chosen = effective_price(buy, bid)
     cat = categories.from_breadcrumb("all_categories", F.col("platform") == "ebay_com")

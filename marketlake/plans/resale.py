@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions import categories
 from marketlake.functions.dates import iso_wall_clock, slash_month_day_short_year
-from marketlake.functions.literals import lookup_last, parse_object
+from marketlake.functions.literals import last_wins_map, lookup_last, parse_object
 from marketlake.functions.money import AMOUNT_TYPE, parse_price
 from marketlake.functions.text import (col, cut_query, digits_as_long, last_match, nth, split_pipes,
                                        strip_ws)
@@ -196,10 +196,10 @@ def vinted_listings(df: DataFrame) -> DataFrame:
 def mercari_listings(df: DataFrame) -> DataFrame:
     """Mercari: the first row per URL; brand and details come from the details map."""
     first = keep_first(df, [*SCOPE, "url"])
-    staged = first.select("*", parse_object("details").alias("_d"),
+    staged = first.select("*", last_wins_map(parse_object("details")).alias("_d"),
                           categories.from_slash_path("category_path", "brand_slug").alias("_c"))
     d = F.col("_d")
-    detail = {name: lookup_last(d, key) for key, name in MERCARI_DETAILS}
+    detail = {name: F.try_element_at(d, F.lit(key)) for key, name in MERCARI_DETAILS}
     ship = shipping_terms(detail["shipping"])
     vendor_url = F.when(F.col("vendor_ref").endswith("/"), F.col("vendor_ref")).otherwise(
         F.concat(F.col("vendor_ref"), F.lit("/")))

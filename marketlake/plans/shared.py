@@ -46,7 +46,7 @@ def normalize_conditions(spark: SparkSession, root: str) -> DataFrame:
     listings = ebay_listings.raw_listings(spark, root)
     offers = rows_of(spark, root, "catalog_offers", catalog.RAKUTEN)
     return (_tagged(listings, "raw_listings",
-                    ebay_listings.condition_text(parse_object("description")).alias("condition"))
+                    ebay_listings.condition_text(ebay_listings.item_specifics()).alias("condition"))
             .unionByName(_tagged(offers, "catalog_offers",
                                  F.replace(F.col("condition"), F.lit("Produit"), F.lit("")).alias("condition"))))
 
