@@ -8,7 +8,7 @@ repeated key; :func:`lookup_last` reads the last repeat, as a Python dict would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import col, last_match
@@ -84,3 +84,14 @@ def last_wins_map(m: Column) -> Column:
     n = F.size(ents)
     kept = F.filter(ents, lambda e, i: ~F.exists(F.slice(ents, i + 2, n), lambda x: x["key"] == e["key"]))
     return F.when(F.size(F.array_distinct(F.map_keys(m))) == F.size(m), m).otherwise(F.map_from_entries(kept))
+
+
+def with_staged(df: DataFrame, name: str, parsed: Column, collapse) -> DataFrame:
+    """Add ``name`` = ``collapse(parsed)``, evaluating ``parsed`` once per row.
+
+    ``collapse`` refers to its input several times; computing ``parsed`` in its own
+    projection first keeps Spark from copying the parse into each reference (a costly
+    expression referenced more than once is not inlined into the next projection).
+    """
+    raw = f"{name}__parsed"
+    return df.withColumn(raw, parsed).withColumn(name, collapse(F.col(raw))).drop(raw)

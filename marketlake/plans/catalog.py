@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions import categories
 from marketlake.functions.dates import french_long_date
-from marketlake.functions.literals import last_per_key, parse_object, parse_pairs
+from marketlake.functions.literals import last_per_key, parse_object, parse_pairs, with_staged
 from marketlake.functions.money import euro_comma_amount, euro_currency, euro_sign_amount
 from marketlake.functions.text import (before_last, col, digits_as_long, first_number, last_match,
                                        strip_ws)
@@ -68,14 +68,19 @@ def _clean_entries(m: Column) -> Column:
         strip_ws(F.replace(e["value"], F.lit("\u200e"), F.lit(""))).alias("value")))
 
 
-def amazon_attributes(details: Column | str = "details", specs: Column | str = "specs") -> Column:
-    """Details merged with specs (specs win), material keys unified; one entry per key."""
+def amazon_entries(details: Column | str = "details", specs: Column | str = "specs") -> Column:
+    """Cleaned details entries followed by specs entries, material keys unified."""
     ents = F.concat(_clean_entries(parse_object(details)), _clean_entries(parse_object(specs)))
-    ents = F.transform(ents, lambda e: F.struct(
+    return F.transform(ents, lambda e: F.struct(
         F.when(F.lower(e["key"]).contains("matériau") | F.lower(e["key"]).contains("materiau"),
                F.lit(MATERIAL_KEY)).otherwise(e["key"]).alias("key"),
         e["value"].alias("value")))
-    return last_per_key(ents)
+
+
+def with_amazon_attributes(df: DataFrame, name: str = "_a", details: str = "details",
+                           specs: str = "specs") -> DataFrame:
+    """Add details merged with specs (specs win, material keys unified), one entry per key."""
+    return with_staged(df, name, amazon_entries(details, specs), last_per_key)
 
 
 def attr(ents: Column, key: str) -> Column:
@@ -88,12 +93,15 @@ def sales_rank(text: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]+$"), head).try_cast("bigint")
 
 
-def cdiscount_attributes(details: Column | str = "details") -> Column:
-    """Name/value pairs as entries, the last repeat of a name winning."""
+def cdiscount_entries(details: Column | str = "details") -> Column:
     pairs = F.coalesce(parse_pairs(details), F.array().cast("array<array<string>>"))
-    ents = F.transform(pairs, lambda p: F.struct(F.try_element_at(p, F.lit(1)).alias("key"),
+    return F.transform(pairs, lambda p: F.struct(F.try_element_at(p, F.lit(1)).alias("key"),
                                                  F.try_element_at(p, F.lit(2)).alias("value")))
-    return last_per_key(ents)
+
+
+def with_cdiscount_attributes(df: DataFrame, name: str = "_a", details: str = "details") -> DataFrame:
+    """Add the name/value pairs as entries, the last repeat of a name winning."""
+    return with_staged(df, name, cdiscount_entries(details), last_per_key)
 
 
 def join_key(platform: Column, ref: Column) -> Column:
@@ -139,15 +147,15 @@ def _offers(spark, root, *platforms):
 # ---- jobs -------------------------------------------------------------------------
 
 def merge_attribute_maps(spark: SparkSession, root: str) -> DataFrame:
-    df = _products(spark, root, AMAZON).select(*FILE_ORDER, amazon_attributes().alias("a"))
-    return (df.select(*FILE_ORDER, F.explode("a").alias("e")).where(F.col("e.value").isNotNull())
+    df = with_amazon_attributes(_products(spark, root, AMAZON).select(*FILE_ORDER, "details", "specs"), "a")
+    return (df.select(*FILE_ORDER, F.explode_outer("a").alias("e")).where(F.col("e.value").isNotNull())
             .select(*FILE_ORDER, F.col("e.key").alias("attr_key"), F.col("e.value").alias("attr_value")))
 
 
 def widen_attribute_pairs(spark: SparkSession, root: str) -> DataFrame:
     names = F.create_map(*[F.lit(x) for pair in CDISCOUNT_ATTRIBUTES for x in pair])
-    df = _products(spark, root, CDISCOUNT).select(*FILE_ORDER, cdiscount_attributes().alias("a"))
-    return (df.select(*FILE_ORDER, F.explode("a").alias("e"))
+    df = with_cdiscount_attributes(_products(spark, root, CDISCOUNT).select(*FILE_ORDER, "details"), "a")
+    return (df.select(*FILE_ORDER, F.explode_outer("a").alias("e"))
             .select(*FILE_ORDER, F.try_element_at(names, F.col("e.key")).alias("attribute"),
                     F.col("e.value").alias("value"))
             .where(F.col("attribute").isNotNull() & F.col("value").isNotNull()))
@@ -161,7 +169,7 @@ def paired_attribute_columns(ents: Column) -> list[Column]:
 
 
 def coalesce_attributes(spark: SparkSession, root: str) -> DataFrame:
-    df = _products(spark, root, AMAZON).select(*FILE_ORDER, amazon_attributes().alias("a"))
+    df = with_amazon_attributes(_products(spark, root, AMAZON).select(*FILE_ORDER, "details", "specs"), "a")
     return df.select(*FILE_ORDER, *paired_attribute_columns(F.col("a")))
 
 
@@ -177,9 +185,9 @@ def categorize_without_brand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_sales_rank(spark: SparkSession, root: str) -> DataFrame:
-    ents = last_per_key(F.coalesce(F.map_entries(parse_object("details")), F.array().cast(_ENTRY)))
-    text = attr(ents, SALES_RANK_KEY)
-    return (_products(spark, root, AMAZON).select(*FILE_ORDER, text.alias("t"))
+    rows = with_staged(_products(spark, root, AMAZON).select(*FILE_ORDER, "details"), "_e",
+                       F.coalesce(F.map_entries(parse_object("details")), F.array().cast(_ENTRY)), last_per_key)
+    return (rows.select(*FILE_ORDER, attr(F.col("_e"), SALES_RANK_KEY).alias("t"))
             .select(*FILE_ORDER, sales_rank(F.col("t")).alias("sales_rank"), F.col("t").alias("sales_rank_description")))
 
 
@@ -233,9 +241,8 @@ def amazon_listings(offers: DataFrame, products: DataFrame) -> DataFrame:
                                                 "rating", "rating_count", "category_raw", "details", "specs",
                                                 *FILE_ORDER), [*SCOPE, "product_ref"])
     df = joined_offers(first_offers, first_products)
-    a = amazon_attributes("product_details", "product_specs")
     cat = categories.from_list("product_category_raw")
-    staged = df.select("*", a.alias("_a"), cat.alias("_c"))
+    staged = with_amazon_attributes(df, "_a", "product_details", "product_specs").select("*", cat.alias("_c"))
     ents = F.col("_a")
     vendor_url = amazon_vendor_url("vendor_ref")
     wanted = ["brand", "asin", "manufacturer", "product_dimensions", "package_dimensions", "item_weight",
@@ -265,7 +272,7 @@ def cdiscount_listings(offers: DataFrame, products: DataFrame) -> DataFrame:
                                      "ship_country", *FILE_ORDER),
                        products.select(*SCOPE, "product_ref", "url", "description", "rating", "rating_count",
                                        "details", *FILE_ORDER))
-    staged = df.select("*", cdiscount_attributes("product_details").alias("_a"))
+    staged = with_cdiscount_attributes(df, "_a", "product_details")
     ents = F.col("_a")
     vendor_url = cdiscount_vendor_url("vendor_ref")
     url = F.coalesce("product_url", "product_ref")

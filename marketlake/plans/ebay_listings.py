@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions import categories
-from marketlake.functions.literals import last_wins_map, parse_json_object
+from marketlake.functions.literals import last_wins_map, parse_json_object, with_staged
 from marketlake.functions.money import parse_price
 from marketlake.functions.text import cut_query, nth, strip_ws, title_case
 from marketlake.operators import reports
@@ -53,9 +53,10 @@ def condition_key() -> Column:
     return F.when(_french(), F.lit(FRENCH_CONDITION_KEY)).otherwise(F.lit("Condition:"))
 
 
-def item_specifics(description: Column | str = "description") -> Column:
-    """The description's item specifics as a map, the last repeat of a key winning."""
-    return last_wins_map(parse_json_object(description))
+def with_item_specifics(df: DataFrame, name: str = "_attrs") -> DataFrame:
+    """Add the description's item specifics as a map column, the last repeat of a key
+    winning; the JSON is parsed once per row."""
+    return with_staged(df, name, parse_json_object("description"), last_wins_map)
 
 
 def attribute_value(attrs: Column, key: str) -> Column:
@@ -166,11 +167,10 @@ def listings_with_seller_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def widen_attribute_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per line and listed item-specific key present with a value."""
-    df = raw_listings(spark, root).select("platform", *FILE_ORDER,
-                                          item_specifics().alias("attrs"))
+    df = with_item_specifics(raw_listings(spark, root).select("platform", *FILE_ORDER, "description"), "attrs")
     pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), attribute_value(F.col("attrs"), key).alias("value"))
                       for key, name in ITEM_SPECIFIC_KEYS])
-    return (df.select(*FILE_ORDER, F.explode(pairs).alias("a"))
+    return (df.select(*FILE_ORDER, F.explode_outer(pairs).alias("a"))
             .where(F.col("a.value").isNotNull())
             .select(*FILE_ORDER, F.col("a.attribute").alias("attribute"), F.col("a.value").alias("value")))
 
@@ -212,12 +212,11 @@ EXTRA_ATTRIBUTES = [(k, n) for k, n in ITEM_SPECIFIC_KEYS if n != "condition"]
 
 def clean_ebay_listings(spark: SparkSession, root: str) -> DataFrame:
     """Both eBay exports as shared listings plus 46 eBay columns, one row per line."""
-    df = add_listing_year(raw_listings(spark, root))
-    attrs = item_specifics()
+    df = with_item_specifics(add_listing_year(raw_listings(spark, root)))
     buy, bid, ship = parse_price("price_buy_it_now"), parse_price("price_bidding"), parse_price("shipping_price")
     chosen = effective_price(buy, bid)
     cat = categories.from_breadcrumb("all_categories", F.col("platform") == "ebay_com")
-    staged = df.select("*", attrs.alias("_attrs"), buy.alias("_buy"), bid.alias("_bid"), ship.alias("_ship"),
+    staged = df.select("*", buy.alias("_buy"), bid.alias("_bid"), ship.alias("_ship"),
                        chosen.alias("_price"), cat.alias("_cat"),
                        location_parts(F.col("location")).alias("_loc"))
     vendor_url = cut_query("seller_url")

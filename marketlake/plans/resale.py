@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions import categories
 from marketlake.functions.dates import iso_wall_clock, slash_month_day_short_year
-from marketlake.functions.literals import last_wins_map, lookup_last, parse_object
+from marketlake.functions.literals import last_wins_map, lookup_last, parse_object, with_staged
 from marketlake.functions.money import AMOUNT_TYPE, parse_price
 from marketlake.functions.text import (col, cut_query, digits_as_long, last_match, nth, split_pipes,
                                        strip_ws)
@@ -139,9 +139,9 @@ def normalize_iso_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_shipping_terms(spark: SparkSession, root: str) -> DataFrame:
-    shipping = lookup_last(parse_object("details"), "Shipping")
-    return (resale_listings(spark, root, MERCARI).select(*FILE_ORDER, shipping_terms(shipping).alias("s"))
-            .select(*FILE_ORDER, "s.*"))
+    rows = with_staged(resale_listings(spark, root, MERCARI), "_shipping", parse_object("details"),
+                       lambda m: lookup_last(m, "Shipping"))
+    return rows.select(*FILE_ORDER, shipping_terms("_shipping").alias("s")).select(*FILE_ORDER, "s.*")
 
 
 # Identity columns a Leboncoin listing export may carry about its vendor.
@@ -196,8 +196,8 @@ def vinted_listings(df: DataFrame) -> DataFrame:
 def mercari_listings(df: DataFrame) -> DataFrame:
     """Mercari: the first row per URL; brand and details come from the details map."""
     first = keep_first(df, [*SCOPE, "url"])
-    staged = first.select("*", last_wins_map(parse_object("details")).alias("_d"),
-                          categories.from_slash_path("category_path", "brand_slug").alias("_c"))
+    staged = with_staged(first, "_d", parse_object("details"), last_wins_map).select(
+        "*", categories.from_slash_path("category_path", "brand_slug").alias("_c"))
     d = F.col("_d")
     detail = {name: F.try_element_at(d, F.lit(key)) for key, name in MERCARI_DETAILS}
     ship = shipping_terms(detail["shipping"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions.dates import slash_day_month_year, slash_month_day_short_year
-from marketlake.functions.literals import lookup_last, parse_object
+from marketlake.functions.literals import lookup_last, parse_object, with_staged
 from marketlake.functions.text import cut_query, digits_as_long
 from marketlake.operators import reports
 from marketlake.plans import catalog, ebay_listings, ebay_sellers, resale, shops
@@ -43,10 +43,10 @@ def normalize_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_conditions(spark: SparkSession, root: str) -> DataFrame:
-    listings = ebay_listings.raw_listings(spark, root)
+    listings = ebay_listings.with_item_specifics(ebay_listings.raw_listings(spark, root))
     offers = rows_of(spark, root, "catalog_offers", catalog.RAKUTEN)
     return (_tagged(listings, "raw_listings",
-                    ebay_listings.condition_text(ebay_listings.item_specifics()).alias("condition"))
+                    ebay_listings.condition_text(F.col("_attrs")).alias("condition"))
             .unionByName(_tagged(offers, "catalog_offers",
                                  F.replace(F.col("condition"), F.lit("Produit"), F.lit("")).alias("condition"))))
 
@@ -64,8 +64,9 @@ def build_vendor_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_local_dates(spark: SparkSession, root: str) -> DataFrame:
     shops_df = read_table(spark, root, "shop_profiles")
-    mercari = rows_of(spark, root, "resale_listings", resale.MERCARI)
-    posted = lookup_last(parse_object("details"), "Posted")
+    mercari = with_staged(rows_of(spark, root, "resale_listings", resale.MERCARI), "_posted",
+                          parse_object("details"), lambda m: lookup_last(m, "Posted"))
+    posted = F.col("_posted")
     return (_tagged(shops_df, "shop_profiles", slash_day_month_year("registration_date").alias("date_1"),
                     slash_day_month_year("last_online").alias("date_2"))
             .unionByName(_tagged(mercari, "resale_listings", slash_month_day_short_year(posted).alias("date_1"),
