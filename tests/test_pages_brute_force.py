@@ -21,8 +21,9 @@ NOTICE = "We're unable to show you more than 10,000 results."
 
 def _captures(root):
     caps = pd.read_parquet(os.path.join(root, "page_captures.parquet"))
-    caps["page_number"] = [None if pd.isna(x) else int(x) for x in caps["page_number"]]
-    return caps.astype({"page_number": object})
+    caps["page_number"] = pd.Series([None if pd.isna(x) else int(x) for x in caps["page_number"]],
+                                    index=caps.index, dtype=object)
+    return caps
 
 
 def _tiles(body):
