@@ -6,10 +6,12 @@ whose date in that year falls after the end of the snapshot day, that row and th
 of the segment take the previous year. 29 February takes the latest leap year not
 after the snapshot day, for that row only, and does not move its segment.
 
-Scale: a scope can hold a third of all rows, so no window spans a scope. Windows run per
-(scope, source_file), which a file bounds; the only state that crosses files is whether
-the segment still open at the end of a file has stepped back, carried by a window over
-one summary row per file.
+Scale: a scope, and even one source file, can hold a third of all rows, so no window
+spans either. A row has stepped back exactly when the last future-dated row at or before
+it (in file order) comes at or after the last page-1 row at or before it. Both are
+running maxima of the position (source_file, line_no), which combine across pieces: each
+file is cut into chunks of ``CHUNK_LINES`` lines, the running maxima are taken inside
+each chunk, and one summary row per chunk carries the maxima of all earlier chunks.
 """
 
 from __future__ import annotations
@@ -37,8 +39,12 @@ def _at(year: str) -> str:
 _LEAP = "(({y}) % 4 = 0 AND (({y}) % 100 <> 0 OR ({y}) % 400 = 0))"
 
 
+# Lines per chunk of the in-file scan: bounds the rows one window partition holds.
+CHUNK_LINES = 65536
+
+
 def infer_listing_year(df: DataFrame, text_col: str = "listing_date", french: Column | None = None,
-                       out_col: str = "date_posted") -> DataFrame:
+                       out_col: str = "date_posted", chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Add ``out_col`` (timestamp_ntz). Needs scope, source_file, line_no, page_number."""
     french = french if french is not None else F.col("platform") == "ebay_fr"
     word = f"regexp_extract({text_col}, '{_LISTING_DATE}', 1)"
@@ -58,35 +64,29 @@ def infer_listing_year(df: DataFrame, text_col: str = "listing_date", french: Co
         F.expr("CAST(coalesce(page_number = 1, page_number IS NULL) AS int)").alias("_p1"),
         F.expr(f"CAST(coalesce(_ok AND NOT _leap_day AND {_at('_y')} >= _as_of, false) AS int)").alias("_fut"),
     )
-    in_file = Window.partitionBy(*SCOPE, "source_file").orderBy("line_no")
-    running = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_seg", F.sum("_p1").over(running))
-    seg_window = (Window.partitionBy(*SCOPE, "source_file", "_seg").orderBy("line_no")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_stepped", F.max("_fut").over(seg_window))
-
-    # One row per file: does it open a segment, the state at its end, and whether its
-    # leading rows (before its first page-1 row) land in the future.
-    files = (rows.groupBy(*SCOPE, "source_file")
-             .agg(F.max("_seg").alias("_last_seg"),
-                  F.max(F.struct("_seg", "line_no", "_stepped"))["_stepped"].alias("_end_state"),
-                  F.max(F.when(F.col("_seg") == 0, F.col("_fut"))).alias("_lead_fut")))
-    by_file = Window.partitionBy(*SCOPE).orderBy("source_file")
-    files = files.withColumn(
-        "_grp", F.sum((F.col("_last_seg") > 0).cast("int")).over(
-            by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    base = F.when(F.col("_last_seg") > 0, F.col("_end_state")).otherwise(F.coalesce("_lead_fut", F.lit(0)))
-    files = files.withColumn("_out", F.max(base).over(
-        Window.partitionBy(*SCOPE, "_grp").orderBy("source_file")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    files = files.select(*SCOPE, "source_file",
-                         F.coalesce(F.lag("_out").over(by_file), F.lit(0)).alias("_carry"))
-
-    rows = rows.join(files, [*SCOPE, "source_file"], "left")
-    stepped = "CASE WHEN _seg = 0 THEN greatest(_carry, _stepped) ELSE _stepped END"
+    pos = "named_struct('f', source_file, 'l', line_no)"
+    rows = rows.select("*", F.expr(f"CASE WHEN _p1 = 1 THEN {pos} END").alias("_st"),
+                       F.expr(f"CASE WHEN _fut = 1 THEN {pos} END").alias("_fp"),
+                       F.expr(f"floor(line_no / {chunk_lines})").alias("_chunk"))
+    in_chunk = (Window.partitionBy(*SCOPE, "source_file", "_chunk").orderBy("line_no")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.select("*", F.max("_st").over(in_chunk).alias("_st_run"), F.max("_fp").over(in_chunk).alias("_fp_run"))
+
+    # One row per chunk with the maxima of every earlier chunk of the scope.
+    earlier = (Window.partitionBy(*SCOPE).orderBy("source_file", "_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (rows.groupBy(*SCOPE, "source_file", "_chunk")
+              .agg(F.max("_st").alias("_c_st"), F.max("_fp").alias("_c_fp"))
+              .select(*SCOPE, "source_file", "_chunk", F.max("_c_st").over(earlier).alias("_st_before"),
+                      F.max("_c_fp").over(earlier).alias("_fp_before")))
+
+    rows = rows.join(chunks, [*SCOPE, "source_file", "_chunk"], "left")
+    stepped = ("CASE WHEN greatest(_fp_run, _fp_before) IS NOT NULL AND (greatest(_st_run, _st_before) IS NULL "
+               "OR greatest(_fp_run, _fp_before) >= greatest(_st_run, _st_before)) THEN 1 ELSE 0 END")
     leap_year = (f"try_element_at(filter(transform(sequence(0, 8), k -> _y - k), "
                  f"y -> {_LEAP.format(y='y')} AND {_at('y')} < _as_of), 1)")
     value = F.expr(f"CASE WHEN NOT _ok THEN CAST(NULL AS timestamp_ntz) "
                    f"WHEN _leap_day THEN {_at(leap_year)} ELSE {_at(f'_y - ({stepped})')} END")
-    return rows.withColumn(out_col, value).drop("_p1", "_fut", "_seg", "_stepped", "_carry", "_mo", "_dy",
-                                                "_hh", "_mi", "_y", "_as_of", "_ok", "_leap_day")
+    return rows.withColumn(out_col, value).drop("_p1", "_fut", "_st", "_fp", "_chunk", "_st_run", "_fp_run",
+                                                "_st_before", "_fp_before", "_mo", "_dy", "_hh", "_mi", "_y",
+                                                "_as_of", "_ok", "_leap_day")

@@ -49,6 +49,20 @@ def test_listing_year_carries_segment_across_files(spark):
     assert [d.year for _, _, d in got] == [2022, 2021, 2021, 2021, 2021, 2022]
 
 
+def test_listing_year_chunked_scan_matches_single_chunk(spark, small):
+    # Chunks of 2 or 7 lines split every file; the carried maxima must give the same years.
+    df = spark.read.parquet(f"{small}/raw_listings.parquet").select(
+        "platform", "brand_slug", "snapshot_date", "source_file", "line_no", "page_number", "listing_date")
+
+    def years(chunk_lines):
+        return sorted(tuple(r) for r in infer_listing_year(df, chunk_lines=chunk_lines)
+                      .select("source_file", "line_no", "date_posted").collect())
+
+    whole = years(1 << 30)
+    assert years(2) == whole
+    assert years(7) == whole
+
+
 # Made-up stored pages: messy markup around the fields the extractors read.
 SEARCH_PAGE = """<html><body><!-- x --><script>var s='</p><div>';</script><p>unclosed <i>markup
 <h1 class="srp-controls__count-heading"><span class="BOLD">1,000</span> results</h1>
