@@ -8,13 +8,19 @@ share a header layout are read together. The scope comes from each file's path;
 column is read as a nullable string by its header name; a quoted cell may span lines. A
 file read with ``multiLine`` is never split, so records arrive in file order and
 ``line_no`` numbers them within their file (the header is line 1).
+
+Numbering needs no shuffle of the records: a file's rows are consecutive in one scan
+task, so their ``monotonically_increasing_id`` values are consecutive too. One summary
+row per file (its first id, from a partial aggregate) is joined back, as
+``RDD.zipWithIndex`` does with per-partition counts; a hot file is never gathered or
+sorted in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.sources.writers import CSV_OPTIONS
@@ -48,6 +54,7 @@ def scan_raw_exports(spark: SparkSession, root: str, platforms: Sequence[str],
         F.concat_ws("/", part(1), part(2), part(3), part(4), part(5)).alias("source_file"),
         F.monotonically_increasing_id().alias("_arrival"),
         *[F.col(c) for c in raw.columns])
-    line = F.row_number().over(Window.partitionBy("source_file").orderBy("_arrival")) + 1
-    return df.withColumn("line_no", line.cast("int")).select(
-        "platform", "brand_slug", "snapshot_date", "source_file", "line_no", *raw.columns)
+    firsts = df.groupBy("source_file").agg(F.min("_arrival").alias("_first"))
+    line = (F.col("_arrival") - F.col("_first") + 2).cast("int")
+    return df.join(firsts, "source_file").select(
+        "platform", "brand_slug", "snapshot_date", "source_file", line.alias("line_no"), *raw.columns)
