@@ -52,7 +52,12 @@ def seller_share(items: DataFrame) -> DataFrame:
 
 
 def top_sellers(rows: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` sellers with most rows per scope, ranked 1..k (ties: smaller seller)."""
+    """The ``k`` sellers with most rows per scope, ranked 1..k (ties: smaller seller).
+
+    The ``row_number() <= k`` filter lets Spark cut each scope to ``k`` rows in every map
+    task before the shuffle (a partial window group limit), so a hot scope reaches its
+    final window as at most ``k`` rows per map task.
+    """
     counts = rows.groupBy(*SCOPE, "seller_url").agg(F.count(F.lit(1)).alias("listings"))
     rank = F.row_number().over(Window.partitionBy(*SCOPE).orderBy(F.desc("listings"), "seller_url"))
     return (counts.withColumn("rank", rank).where(F.col("rank") <= k)

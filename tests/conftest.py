@@ -11,7 +11,8 @@ def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = get_session(
         "marketlake-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{work}/checkpoints"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{work}/checkpoints",
+              "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(f"{work}/checkpoints")
