@@ -159,6 +159,7 @@ def results_fields(root):
                           "date_text": _text(date_span)})
     return {
         "has_result_cap": RESULT_CAP_NOTICE in root.text(),
+        "has_result_list": results is not None,
         "count_text": None if count_span is None else count_span.text().replace(",", ""),
         "tiles": tiles,
     }
@@ -361,6 +362,7 @@ ARROW_SCHEMA = pa.schema([
     pa.field("vendor_negative", pa.string()),
     pa.field("vendor_detailed_ratings", pa.list_(pa.struct([("title", pa.string()),
                                                            ("count", pa.string())]))),
+    pa.field("has_result_list", pa.bool_()),
 ])
 
 SPARK_SCHEMA = (
@@ -378,7 +380,7 @@ SPARK_SCHEMA = (
     "vendor_products_url string, vendor_store_url string, vendor_feedback_url string, "
     "vendor_member_since string, vendor_location string, vendor_positive string, "
     "vendor_neutral string, vendor_negative string, "
-    "vendor_detailed_ratings array<struct<title:string,count:string>>"
+    "vendor_detailed_ratings array<struct<title:string,count:string>>, has_result_list boolean"
 )
 
 _EXTRACTORS = {"search": results_fields, "inventory": results_fields,

@@ -55,6 +55,24 @@ def flag_blocked_pages(captures: DataFrame) -> DataFrame:
     return captures.select("capture_id", reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 
+# Bodies of other kinds (feedback JSON, description frames) must be longer than this.
+MIN_OTHER_PAGE_CHARS = 20
+
+
+def flag_incomplete_pages(captures: DataFrame) -> DataFrame:
+    """Whether each stored page holds the part its kind is fetched for: search and
+    inventory pages the result list, item pages a location (under any of its three
+    labels), vendor pages a member-since value, any other page over 20 characters."""
+    src = captures.select("capture_id", "kind", "body", F.length("body").alias("body_chars"))
+    pages = with_page_fields(src, ["capture_id", "kind", "body_chars"])
+    complete = F.expr(
+        "CASE WHEN kind IN ('search', 'inventory') THEN coalesce(has_result_list, false) "
+        "WHEN kind = 'item' THEN coalesce(location_item, location_located, location_span) IS NOT NULL "
+        "WHEN kind = 'vendor' THEN vendor_member_since IS NOT NULL "
+        f"ELSE coalesce(body_chars > {MIN_OTHER_PAGE_CHARS}, false) END")
+    return pages.select("capture_id", "kind", complete.alias("is_complete"))
+
+
 def select_page_capture(captures: DataFrame) -> DataFrame:
     """Per page key, the earliest usable capture (the retry loop's good attempt) and the
     number of attempts. Keys without a usable capture give no row."""

@@ -70,6 +70,11 @@ def flag_blocked_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.flag_blocked_pages(captures(spark, root))
 
 
+def flag_incomplete_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture, whether the page holds what its kind is fetched for."""
+    return pages.flag_incomplete_pages(captures(spark, root))
+
+
 def select_page_capture(spark: SparkSession, root: str) -> DataFrame:
     return pages.select_page_capture(captures(spark, root))
 

@@ -106,6 +106,23 @@ def test_search_page_tiles_and_count(spark):
     assert counts == {1: (1000, 6), 2: (1000, 0)}
 
 
+def test_incomplete_pages_by_kind(spark):
+    # Made-up pages: each kind with and without the part it is fetched for.
+    vendor = "<html><body><div><span>Member since: </span><span>Mar 04, 2015</span></div></body></html>"
+    rows = [(1, "search", 1, SEARCH_PAGE),
+            (2, "search", 1, "<html><body><ul class='other'><li class='s-item'>x</li></ul></body></html>"),
+            (3, "inventory", 1, "<html><body><ul class='srp-results'></ul></body></html>"),
+            (4, "item", None, ITEM_PAGE),
+            (5, "item", None, "<html><body><p><span>Located in: Lyon, France</span></p></body></html>"),
+            (6, "item", None, "<html><body><div>Ships to:</div><div>Worldwide</div></body></html>"),
+            (7, "vendor", None, vendor),
+            (8, "vendor", None, vendor.replace("Member since: ", "Joined")),
+            (9, "feedback", None, '{"modules": {}}'),
+            (10, "feedback", None, '{"modules": {"FEEDBACK_SUMMARY": {}}}')]
+    got = {r.capture_id: r.is_complete for r in pages.flag_incomplete_pages(_captures(spark, rows)).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: True, 5: True, 6: False, 7: True, 8: False, 9: False, 10: True}
+
+
 def test_item_page_fields(spark):
     caps = _captures(spark, [(1, "item", None, ITEM_PAGE)])
     parsed = pages.with_page_fields(caps)
