@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import SCOPE
 from marketlake.operators.crawl import new_ledger_keys
+from marketlake.session import shared_dir
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
 
@@ -65,13 +66,18 @@ def write_clean_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None
     view = f"{name}_rows"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                     for f in df.select(*data_cols, *SNAPSHOT_PARTITIONS).schema.fields)
+    # The new rows are computed once and staged by snapshot date, so each date's rewrite
+    # reads only its own staged partition instead of recomputing ``df``.
+    staging = _staging_path(spark, path)
+    df.select(*data_cols, *SNAPSHOT_PARTITIONS).write.format("parquet").partitionBy("snapshot_date").save(staging)
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING {fmt} PARTITIONED BY ({', '.join(SNAPSHOT_PARTITIONS)}) "
               f"LOCATION '{path}' OPTIONS (partitionOverwriteMode 'static')")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        df.createOrReplaceTempView(view)
-        # The snapshot dates being written: one row per date, a bounded list.
-        dates = [r[0] for r in df.select("snapshot_date").distinct().collect()]
+        staged = spark.read.parquet(staging)
+        staged.createOrReplaceTempView(view)
+        # The snapshot dates being written, from the staged folder names: a bounded list.
+        dates = [r[0] for r in staged.select("snapshot_date").distinct().collect()]
         cols = ", ".join(f"`{c}`" for c in data_cols)
         for d in dates:
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (snapshot_date = DATE'{d.isoformat()}', "
@@ -80,6 +86,24 @@ def write_clean_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None
     finally:
         spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _delete(spark, staging)
+
+
+def _staging_path(spark: SparkSession, path: str) -> str:
+    """A new folder for staged rows: under the session's shared folder when one is
+    configured, else beside the target (a name starting with '_' is never read as data)."""
+    base = shared_dir(spark)
+    name = f"_staging-{uuid.uuid4().hex}"
+    if base:
+        return f"{base.rstrip('/')}/{name}"
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    return f"{parent}/{name}"
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created in the same call."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
 LEDGER_COLUMNS = [*SCOPE, "stage", "url"]
