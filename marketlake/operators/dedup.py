@@ -17,18 +17,26 @@ from pyspark.sql import functions as F
 from marketlake import FILE_ORDER
 
 
-def _keep(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _keep(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    # The struct and the final projection are written as SQL text: one expression each
+    # instead of one call per column, which matters for wide export tables.
     keys, order = list(keys), list(order)
-    payload = [c for c in df.columns if c not in keys and c not in order]
-    row = pick(F.struct(*order, *payload)).alias("_kept")
-    return df.groupBy(*keys).agg(row).select(*keys, "_kept.*").select(*df.columns)
+    columns = df.columns
+    payload = [c for c in columns if c not in keys and c not in order]
+    row = F.expr(f"{pick}(struct({', '.join(_quoted(c) for c in [*order, *payload])})) AS _kept")
+    kept = df.groupBy(*keys).agg(row)
+    return kept.selectExpr(*[_quoted(c) if c in keys else f"_kept.{_quoted(c)} AS {_quoted(c)}" for c in columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """The earliest row per key."""
-    return _keep(df, keys, order, F.min)
+    return _keep(df, keys, order, "min")
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """The latest row per key."""
-    return _keep(df, keys, order, F.max)
+    return _keep(df, keys, order, "max")
