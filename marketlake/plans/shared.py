@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions.dates import slash_day_month_year, slash_month_day_short_year
 from marketlake.functions.literals import lookup_last, parse_object, with_staged
+from marketlake.functions.privacy import tag_personal
 from marketlake.functions.text import cut_query, digits_as_long
 from marketlake.operators import reports
 from marketlake.plans import catalog, ebay_listings, ebay_sellers, resale, shops
@@ -131,7 +132,8 @@ def conform_vendors(spark: SparkSession, root: str) -> DataFrame:
     for p in parts:
         p = _typed(conform(p, VENDOR_COLUMNS), VENDOR_TYPES)
         out = p if out is None else out.unionByName(p)
-    return out
+    # Shop addresses land in location and legal names and tax numbers in extras.
+    return tag_personal(out, ["location", "extras"])
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions.dates import slash_day_month_year
+from marketlake.functions.privacy import tag_personal
 from marketlake.functions.text import col, digits_as_long, first_number, strip_ws
 from marketlake.plans.catalog import (AMAZON, AMAZON_HOUSE_NAME, AMAZON_HOUSE_URL, AMAZON_SELLER_PREFIX,
                                       CDISCOUNT, RAKUTEN, RAKUTEN_SHOP_PREFIX, cdiscount_vendor_url)
@@ -124,7 +125,7 @@ def clean_catalog_vendors(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return tag_personal(out)
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import categories, dates, money, text
 from marketlake.functions.literals import lookup_last, parse_object, parse_string_list
+from marketlake.functions.privacy import drop_personal, personal_columns, tag_personal
 
 
 def _one_col(spark, values, fn, typ="string"):
@@ -96,3 +97,13 @@ def test_category_examples(spark):
     assert (row.c5.gender, row.c5.category) == ("Femme", "Mode | Sac")
     assert (row.c6.gender, row.c6.category) == ("Femmes", "Sacs | Sacs A Main")
     assert (row.c7.gender, row.c7.category) == ("Women", "Vetements")
+
+
+def test_personal_columns_are_tagged_and_dropped(spark):
+    # Made-up shop identity: the name, tax number and address are invented for the test.
+    df = spark.createDataFrame([("s1", "Jean Dupont", "FR00123", "1 rue X")],
+                               "url string, legal_name string, vat string, location string")
+    tagged = tag_personal(df).select("url", "legal_name", "vat", "location")
+    assert personal_columns(tagged) == ["legal_name", "vat", "location"]
+    assert drop_personal(tagged).columns == ["url"]
+    assert [tuple(r) for r in tagged.collect()] == [("s1", "Jean Dupont", "FR00123", "1 rue X")]
