@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions.dates import slash_day_month_year, slash_month_day_short_year
-from marketlake.functions.literals import lookup_last, parse_object, with_staged
+from marketlake.functions.literals import (lookup_last, parse_json_object, parse_object, parse_pairs,
+                                           parse_string_list, with_staged)
 from marketlake.functions.privacy import tag_personal
 from marketlake.functions.text import cut_query, digits_as_long
 from marketlake.operators import reports
@@ -93,6 +94,38 @@ def approx_distinct_sellers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct(sellers, items)
 
 
+def _parse_outcomes(df: DataFrame, table: str, column: str, parsed: Column) -> DataFrame:
+    text = F.col(column)
+    present = text.isNotNull() & (F.trim(text) != "")
+    return df.select(F.lit(table).alias("table_name"), "platform", F.lit(column).alias("column_name"),
+                     present.alias("_present"), (present & parsed.isNull()).alias("_failed"))
+
+
+def attribute_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per table, platform and serialized attribute column: the non-blank cells, and how
+    many of them the cleaning jobs' own parsers cannot read (those rows get NULL
+    attributes). eBay item specifics are strict JSON; Amazon details, specs and category
+    lists and resale details are JSON or Python literals; Cdiscount details are JSON
+    name/value pairs."""
+    listings = read_table(spark, root, "raw_listings")
+    amazon = rows_of(spark, root, "catalog_products", catalog.AMAZON)
+    cdiscount = rows_of(spark, root, "catalog_products", catalog.CDISCOUNT)
+    resale_rows = read_table(spark, root, "resale_listings")
+    parts = [
+        _parse_outcomes(listings, "raw_listings", "description", parse_json_object("description")),
+        _parse_outcomes(amazon, "catalog_products", "details", parse_object("details")),
+        _parse_outcomes(amazon, "catalog_products", "specs", parse_object("specs")),
+        _parse_outcomes(amazon, "catalog_products", "category_raw", parse_string_list("category_raw")),
+        _parse_outcomes(cdiscount, "catalog_products", "details", parse_pairs("details")),
+        _parse_outcomes(resale_rows, "resale_listings", "details", parse_object("details")),
+    ]
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    return (cells.groupBy("table_name", "platform", "column_name")
+            .agg(F.count_if("_present").alias("cells"), F.count_if("_failed").alias("unreadable")))
+
+
 def conform(df: DataFrame, shared: list[str]) -> DataFrame:
     """Shared columns first, typed NULLs for any a platform lacks, then the scope, the
     line, and every platform extra packed into an ``extras`` text map."""

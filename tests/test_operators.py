@@ -136,3 +136,33 @@ def test_item_page_fields(spark):
     assert (row.payment_methods, row.type_of_buy) == ("PayPal|Visa", "Bidding|Buy It Now")
     specifics = {(r.label, r.value) for r in pages.extract_item_specifics(caps).collect()}
     assert specifics == {("Color", "Blue")}
+
+
+def test_attribute_parse_failures_counts_unreadable_cells(spark, work_dir):
+    from marketlake.plans.shared import attribute_parse_failures
+
+    def table(name, ddl, rows):
+        spark.createDataFrame(rows, ddl).write.parquet(f"{work_dir}/{name}.parquet")
+
+    # Made-up cells: readable JSON, a Python literal with None and a \xa0 escape, broken text,
+    # blank text and NULL.
+    table("raw_listings", "platform string, description string",
+          [("ebay_com", '{"Color:": "Red"}'), ("ebay_com", "{'Color:': 'Red'}"), ("ebay_com", "{broken"),
+           ("ebay_com", "  "), ("ebay_com", None), ("ebay_fr", "{}")])
+    table("catalog_products", "platform string, details string, specs string, category_raw string",
+          [("amazon_fr", "{'Marque': 'X\\xa0Y', 'Poids': None}", "{'a': True}", "['Femme', 'Sacs']"),
+           ("amazon_fr", "{'a': }", None, "[broken"),
+           ("cdiscount_com", '[["Couleur", "Noir"], ["Taille", "M"]]', None, None),
+           ("cdiscount_com", '{"Couleur": "Noir"}', None, None)])
+    table("resale_listings", "platform string, details string",
+          [("mercari_com", '{"Posted": "01/02/24"}'), ("vinted_v1_fr", "not a map")])
+    got = {(r.table_name, r.platform, r.column_name): (r.cells, r.unreadable)
+           for r in attribute_parse_failures(spark, work_dir).collect()}
+    assert got == {("raw_listings", "ebay_com", "description"): (3, 2),
+                   ("raw_listings", "ebay_fr", "description"): (1, 0),
+                   ("catalog_products", "amazon_fr", "details"): (2, 1),
+                   ("catalog_products", "amazon_fr", "specs"): (1, 0),
+                   ("catalog_products", "amazon_fr", "category_raw"): (2, 1),
+                   ("catalog_products", "cdiscount_com", "details"): (2, 1),
+                   ("resale_listings", "mercari_com", "details"): (1, 0),
+                   ("resale_listings", "vinted_v1_fr", "details"): (1, 1)}
