@@ -64,25 +64,32 @@ def infer_listing_year(df: DataFrame, text_col: str = "listing_date", french: Co
         F.expr("CAST(coalesce(page_number = 1, page_number IS NULL) AS int)").alias("_p1"),
         F.expr(f"CAST(coalesce(_ok AND NOT _leap_day AND {_at('_y')} >= _as_of, false) AS int)").alias("_fut"),
     )
-    pos = "named_struct('f', source_file, 'l', line_no)"
-    rows = rows.select("*", F.expr(f"CASE WHEN _p1 = 1 THEN {pos} END").alias("_st"),
-                       F.expr(f"CASE WHEN _fut = 1 THEN {pos} END").alias("_fp"),
+    # Inside a chunk the file is fixed, so positions there are plain line numbers (hash
+    # aggregated); (source_file, line_no) structs are built only for the cross-chunk carry.
+    rows = rows.select("*", F.expr("CASE WHEN _p1 = 1 THEN line_no END").alias("_st"),
+                       F.expr("CASE WHEN _fut = 1 THEN line_no END").alias("_fp"),
                        F.expr(f"floor(line_no / {chunk_lines})").alias("_chunk"))
     in_chunk = (Window.partitionBy(*SCOPE, "source_file", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.select("*", F.max("_st").over(in_chunk).alias("_st_run"), F.max("_fp").over(in_chunk).alias("_fp_run"))
 
-    # One row per chunk with the maxima of every earlier chunk of the scope.
+    # One row per chunk with the latest positions in every earlier chunk of the scope.
     earlier = (Window.partitionBy(*SCOPE).orderBy("source_file", "_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     chunks = (rows.groupBy(*SCOPE, "source_file", "_chunk")
               .agg(F.max("_st").alias("_c_st"), F.max("_fp").alias("_c_fp"))
+              .select(*SCOPE, "source_file", "_chunk",
+                      *[F.expr(f"CASE WHEN {c} IS NOT NULL THEN named_struct('f', source_file, 'l', {c}) END")
+                        .alias(c) for c in ("_c_st", "_c_fp")])
               .select(*SCOPE, "source_file", "_chunk", F.max("_c_st").over(earlier).alias("_st_before"),
                       F.max("_c_fp").over(earlier).alias("_fp_before")))
 
     rows = rows.join(chunks, [*SCOPE, "source_file", "_chunk"], "left")
-    stepped = ("CASE WHEN greatest(_fp_run, _fp_before) IS NOT NULL AND (greatest(_st_run, _st_before) IS NULL "
-               "OR greatest(_fp_run, _fp_before) >= greatest(_st_run, _st_before)) THEN 1 ELSE 0 END")
+    # A position inside the row's own chunk is later than any carried one.
+    last_start = "CASE WHEN _st_run IS NOT NULL THEN named_struct('f', source_file, 'l', _st_run) ELSE _st_before END"
+    last_future = "CASE WHEN _fp_run IS NOT NULL THEN named_struct('f', source_file, 'l', _fp_run) ELSE _fp_before END"
+    stepped = (f"CASE WHEN ({last_future}) IS NOT NULL AND (({last_start}) IS NULL "
+               f"OR ({last_future}) >= ({last_start})) THEN 1 ELSE 0 END")
     leap_year = (f"try_element_at(filter(transform(sequence(0, 8), k -> _y - k), "
                  f"y -> {_LEAP.format(y='y')} AND {_at('y')} < _as_of), 1)")
     value = F.expr(f"CASE WHEN NOT _ok THEN CAST(NULL AS timestamp_ntz) "
