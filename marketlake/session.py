@@ -11,8 +11,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Coalesce shuffle partitions to the advisory size, not to the core count.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     # Page bodies run up to ~10 KB, and the HTML pass holds a parsed batch in Python:
     # 2,000 rows per Arrow batch keeps that to tens of MB per worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
