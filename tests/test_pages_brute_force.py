@@ -134,3 +134,48 @@ def test_expand_search_pages(spark, data_dir, dataset):
             want[(s, n, f"{s}&_pgn={n}")] += 1
     got = Counter(tuple(x) for x in crawl.expand_search_pages(spark, root).collect())
     assert got == want
+
+
+def _text_of(fragment):
+    return html.unescape(re.sub(r"<[^>]+>", "", fragment))
+
+
+def _first(patterns, body, post=str.strip):
+    """The first pattern that matches gives the value (the element is present), even if
+    its text is empty; empty text then counts as missing."""
+    for p in patterns:
+        m = re.search(p, body, re.S)
+        if m:
+            value = post(_text_of(m.group(1)))
+            return value if value != "" else None
+    return None
+
+
+def _item_fields(body):
+    nav = re.search(r'<nav class="breadcrumbs">(.*?)</nav>', body, re.S)
+    crumbs = None
+    if nav:
+        crumbs = " > ".join(_text_of(x).strip() for x in
+                            re.findall(r'<a class="seo-breadcrumb-text"[^>]*>(.*?)</a>', nav.group(1), re.S))
+        crumbs = crumbs or None
+    return {
+        "title": _first([r'<h1 class="x-item-title__mainTitle"><span[^>]*>(.*?)</span>',
+                         r'<h1 id="itemTitle"><span[^>]*>.*?</span>([^<]*)'], body, post=lambda s: s),
+        "all_categories": crumbs,
+        "price_buy_it_now": _first([r'<span id="prcIsum">(.*?)</span>', r'<span id="mm-saleDscPrc">(.*?)</span>'], body),
+        "location": _first([r"<div>Item location:</div><div>(.*?)</div>", r"<div>Located in:</div><div>(.*?)</div>",
+                            r"<span>Located in:(.*?)</span>"], body),
+        "item_number": _first([r'<div id="descItemNumber">(.*?)</div>'], body),
+    }
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_listing_fields(spark, data_dir, dataset):
+    root = os.path.join(data_dir, dataset)
+    caps = _captures(root)
+    want = {r.capture_id: _item_fields(r.body) for r in caps[caps.kind == "item"].itertuples()}
+    fields = ["title", "all_categories", "price_buy_it_now", "location", "item_number"]
+    rows = crawl.extract_listing_fields(spark, root).collect()
+    assert len(rows) == len(want)
+    got = {r.capture_id: {f: r[f] for f in fields} for r in rows}
+    assert got == want
