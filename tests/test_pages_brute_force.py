@@ -179,3 +179,61 @@ def test_extract_listing_fields(spark, data_dir, dataset):
     assert len(rows) == len(want)
     got = {r.capture_id: {f: r[f] for f in fields} for r in rows}
     assert got == want
+
+
+def _links(body):
+    out = []
+    for attrs, inner in re.findall(r"<a\b([^>]*)>(.*?)</a>", body, re.S):
+        out.append((dict((k, html.unescape(v)) for k, v in re.findall(r'([\w-]+)="([^"]*)"', attrs)), inner))
+    return out
+
+
+def _vendor_fields(body):
+    links = _links(body)
+
+    def link(pred, get):
+        for attrs, inner in links:
+            if pred(attrs, _text_of(inner)):
+                value = get(attrs, inner)
+                return value if value != "" else None
+        return None
+
+    def count(title):
+        def num(attrs, inner):
+            m = re.search(r'<span class="num">(.*?)</span>', inner, re.S)
+            return _text_of(m.group(1)).strip() if m else None
+        return link(lambda a, t: a.get("title") == title, num)
+
+    dsr = re.search(r'<div id="dsr">(.*?)</div></div>', body, re.S)
+    ratings = None
+    if dsr:
+        pairs = re.findall(r'<div class="fl each"><span>(.*?)</span><span class="dsr_type">(.*?)</span></div>',
+                           dsr.group(1) + "</div>", re.S)
+        ratings = "|".join(f"{_text_of(t).strip()} ({_text_of(c).strip()})" for c, t in pairs) or None
+    return {
+        "description": _first([r'<h2 class="bio inline_value">(.*?)</h2>'], body),
+        "rating_count": link(lambda a, t: " feedback score is" in a.get("title", ""),
+                             lambda a, i: a["title"].split()[-1] if a["title"].split() else None),
+        "rating": _first([r'<div class="perctg">(.*?)</div>'], body),
+        "products_url": link(lambda a, t: "Items for sale" in t, lambda a, i: a.get("href")),
+        "store_url": link(lambda a, t: t == "Visit store", lambda a, i: a.get("href")),
+        "feedback_url": link(lambda a, t: a.get("title") == "See all feedback", lambda a, i: a.get("href")),
+        "member_since": _first([r"<span>Member since:\s*</span><span>(.*?)</span>"], body),
+        "location": _first([r'<span class="mem_loc">(.*?)</span>'], body),
+        "positive_count": count("Positive"),
+        "neutral_count": count("Neutral"),
+        "negative_count": count("Negative"),
+        "rating_description": ratings,
+    }
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_vendor_profiles(spark, data_dir, dataset):
+    root = os.path.join(data_dir, dataset)
+    caps = _captures(root)
+    want = {r.capture_id: _vendor_fields(r.body) for r in caps[caps.kind == "vendor"].itertuples()}
+    fields = list(next(iter(want.values())).keys())
+    rows = crawl.extract_vendor_profiles(spark, root).collect()
+    assert len(rows) == len(want)
+    got = {r.capture_id: {f: r[f] for f in fields} for r in rows}
+    assert got == want
