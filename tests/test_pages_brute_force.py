@@ -237,3 +237,36 @@ def test_extract_vendor_profiles(spark, data_dir, dataset):
     assert len(rows) == len(want)
     got = {r.capture_id: {f: r[f] for f in fields} for r in rows}
     assert got == want
+
+
+BLOCK_TEXTS = ["Sign in for the best experience", "The request could not be satisfied.", "Robot Check"]
+
+
+def _purchase_options(body):
+    if any(t in body for t in BLOCK_TEXTS) or len(body) < 100:
+        return (None, None)
+    labels = []
+    box = re.search(r'<div class="d-payments-minview"><div class="ux-labels-values__values-content">(.*?)</div>',
+                    body, re.S)
+    if box:
+        labels = [html.unescape(x) for x in re.findall(r'<span[^>]*\baria-label="([^"]*)"', box.group(1))]
+    links = _links(body)
+    kinds = []
+    if any(a.get("data-cta") == "placebid" for a, _ in links):
+        kinds.append("Bidding")
+    if any("Buy It Now" in _text_of(i) for _, i in links) or \
+            any("Buy It Now" in html.unescape(v) for v in re.findall(r'<input\b[^>]*\bvalue="([^"]*)"', body)):
+        kinds.append("Buy It Now")
+    if any("Make Offer" in _text_of(i) for _, i in links):
+        kinds.append("Make Offer")
+    return ("|".join(labels) or None, "|".join(kinds) or None)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_purchase_options(spark, data_dir, dataset):
+    root = os.path.join(data_dir, dataset)
+    caps = _captures(root)
+    want = {r.capture_id: _purchase_options(r.body) for r in caps[caps.kind == "item"].itertuples()}
+    rows = crawl.extract_purchase_options(spark, root).collect()
+    assert len(rows) == len(want)
+    assert {r.capture_id: (r.payment_methods, r.type_of_buy) for r in rows} == want
