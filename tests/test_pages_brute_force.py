@@ -270,3 +270,28 @@ def test_extract_purchase_options(spark, data_dir, dataset):
     rows = crawl.extract_purchase_options(spark, root).collect()
     assert len(rows) == len(want)
     assert {r.capture_id: (r.payment_methods, r.type_of_buy) for r in rows} == want
+
+
+def _specifics(body):
+    table = re.search(r'<div class="ux-layout-section__item--table-view">(.*)', body, re.S)
+    if not table:
+        return {}
+    pairs = {}
+    for row in re.split(r'<div class="ux-layout-section__row">', table.group(1))[1:]:
+        labels = re.findall(r'<div class="ux-labels-values__labels">(.*?)</div>', row, re.S)
+        values = re.findall(r'<div class="ux-labels-values__values">(.*?)</div>', row, re.S)
+        for label, value in zip(labels, values):
+            pairs[_text_of(label).strip()] = _text_of(value).strip()
+    return pairs
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_item_specifics(spark, data_dir, dataset):
+    root = os.path.join(data_dir, dataset)
+    caps = _captures(root)
+    want = Counter()
+    for r in caps[caps.kind == "item"].itertuples():
+        for label, value in _specifics(r.body).items():
+            want[(r.capture_id, label, value)] += 1
+    got = Counter(tuple(x) for x in crawl.extract_item_specifics(spark, root).collect())
+    assert got == want
