@@ -74,15 +74,17 @@ class Element:
     def own_text(self):
         return "".join(c for c in self.children if isinstance(c, str))
 
-    def sibling(self, step):
-        """Next (step=1) or previous (step=-1) sibling element with the same tag."""
+    def sibling(self, step, tag=None):
+        """Next (step=1) or previous (step=-1) sibling element with ``tag`` (by default
+        this element's own tag)."""
         if self.parent is None:
             return None
+        tag = tag or self.tag
         sibs = self.parent.children
         i = next(k for k, c in enumerate(sibs) if c is self) + step
         while 0 <= i < len(sibs):
             c = sibs[i]
-            if isinstance(c, Element) and c.tag == self.tag:
+            if isinstance(c, Element) and c.tag == tag:
                 return c
             i += step
         return None
@@ -170,7 +172,7 @@ def _seller_layouts(root):
     names, urls, counts, shares = [], [], [], []
     for heading_class in ("si-ttl", "si-bsl-ttl"):
         heading = root.find("h2", lambda n, c=heading_class: n.has_class(c))
-        box = _after(heading)
+        box = None if heading is None else heading.sibling(1, "div")
         name_span = box.find("span", lambda n: n.has_class("mbg-nw")) if box is not None else None
         names.append(_text(name_span))
         parent = name_span.parent if name_span is not None else None

@@ -295,3 +295,37 @@ def test_extract_item_specifics(spark, data_dir, dataset):
             want[(r.capture_id, label, value)] += 1
     got = Counter(tuple(x) for x in crawl.extract_item_specifics(spark, root).collect())
     assert got == want
+
+
+# The two seller layouts the stored pages use: the box after the 'si-ttl' heading, and the
+# seller section followed by a div holding the positive share.
+HEADING_BOX = (r'<h2 class="si-ttl">.*?</h2><div><a href="([^"]*)"><span class="mbg-nw">(.*?)</span></a>'
+               r'(?:<span class="mbg-l"><a>(.*?)</a></span>)?(?:<div id="si-fb">(.*?)</div>)?')
+SELLER_SECTION = (r'<div data-testid="ux-seller-section__item--seller"><a href="([^"]*)"><span>(.*?)</span></a>'
+                  r'(?:<a[^>]*><span>(.*?)</span></a>)?</div>(?:<div><span>(.*?)</span></div>)?')
+
+
+def _listing_vendor(body):
+    layouts = [m.groups() for m in (re.search(p, body, re.S) for p in (HEADING_BOX, SELLER_SECTION)) if m]
+
+    def field(i, strip=True):
+        for groups in layouts:
+            if groups[i] is not None:
+                value = html.unescape(groups[i]) if i == 0 else _text_of(groups[i])
+                value = value.strip() if strip else value
+                return value if value != "" else None
+        return None
+
+    return field(1), field(0, strip=False), field(2), field(3)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_listing_vendor(spark, data_dir, dataset):
+    root = os.path.join(data_dir, dataset)
+    caps = _captures(root)
+    assert not any(re.search(r'si-bsl-ttl|<div>Seller:</div>', b) for b in caps.body)
+    want = {r.capture_id: _listing_vendor(r.body) for r in caps[caps.kind == "item"].itertuples()}
+    rows = crawl.extract_listing_vendor(spark, root).collect()
+    assert len(rows) == len(want)
+    got = {r.capture_id: (r.seller_name, r.seller_url, r.seller_rating_count, r.seller_rating) for r in rows}
+    assert got == want
