@@ -166,3 +166,15 @@ def test_attribute_parse_failures_counts_unreadable_cells(spark, work_dir):
                    ("catalog_products", "cdiscount_com", "details"): (2, 1),
                    ("resale_listings", "mercari_com", "details"): (1, 0),
                    ("resale_listings", "vinted_v1_fr", "details"): (1, 1)}
+
+
+def test_seller_box_after_heading(spark):
+    # Made-up item page: the seller box is the div after the heading; a later h2 holds a
+    # decoy name that must not be read.
+    page = ("<html><body><p>unclosed<h2 class='si-bsl-ttl'>Seller</h2><div><a href='https://x.example/usr/s9'>"
+            "<span class='mbg-nw'> s9 </span></a><span class='mbg-l'><a> 1,204 </a></span>"
+            "<div id='si-fb'> 99.5% positive </div></div><h2>Other</h2><div><span class='mbg-nw'>decoy</span></div>"
+            "</body></html>")
+    row = pages.with_page_fields(_captures(spark, [(1, "item", None, page)])).select(
+        *pages.vendor_field_columns()).first()
+    assert tuple(row) == ("s9", "https://x.example/usr/s9", "1,204", "99.5% positive")
