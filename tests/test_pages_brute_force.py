@@ -329,3 +329,49 @@ def test_extract_listing_vendor(spark, data_dir, dataset):
     assert len(rows) == len(want)
     got = {r.capture_id: (r.seller_name, r.seller_url, r.seller_rating_count, r.seller_rating) for r in rows}
     assert got == want
+
+
+def _feedback_rows(capture_id, seed_url, body):
+    import json
+
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return []
+
+    def get(obj, *path):
+        for p in path:
+            if not isinstance(obj, dict):
+                return None
+            obj = obj.get(p)
+        return obj
+
+    def span(obj):
+        spans = get(obj, "textSpans")
+        if not isinstance(spans, list) or not spans or not isinstance(spans[0], dict):
+            return None
+        text = spans[0].get("text")
+        return None if text is None else str(text)
+
+    cards = get(doc, "modules", "FEEDBACK_SUMMARY", "feedbackView", "feedbackCards")
+    rows = []
+    for n, card in enumerate(cards if isinstance(cards, list) else [], start=1):
+        info = get(card, "feedbackInfo")
+        price, note = span(get(info, "item", "itemPrice")), span(get(info, "item", "note"))
+        price_note = None if price is None and note is None else ". ".join(x for x in (price, note) if x is not None)
+        rows.append((capture_id, n, seed_url, span(get(info, "comment")), span(get(info, "item", "itemTitle")),
+                     price_note, span(get(info, "context")), span(get(info, "contextTime"))))
+    return rows
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_extract_vendor_feedback(spark, data_dir, dataset):
+    root = os.path.join(data_dir, dataset)
+    caps = _captures(root)
+    want = Counter()
+    for r in caps[caps.kind == "feedback"].itertuples():
+        for row in _feedback_rows(r.capture_id, r.seed_url, r.body):
+            want[row] += 1
+    got = Counter(tuple(x) for x in crawl.extract_vendor_feedback(spark, root).collect())
+    assert sum(want.values()) > 0
+    assert got == want
