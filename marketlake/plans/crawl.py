@@ -264,7 +264,13 @@ SELECT capture_id, card_no::INTEGER AS card_no, vendor_url, {_SPAN.format(path='
        {_SPAN.format(path='context')} AS buyer, {_SPAN.format(path='contextTime')} AS feedback_date
 FROM c"""
 
+CRAWL_LEDGER_ENTRIES_SQL = f"""
+SELECT platform, brand_slug, snapshot_date, kind AS stage,
+       CASE WHEN kind IN ('item', 'vendor') THEN split_part(url, '?', 1) ELSE url END AS url
+FROM page_captures WHERE ({_REASON_SQL}) IS NULL"""
+
 REFERENCE_SQL = {
+    "crawl_ledger_entries": CRAWL_LEDGER_ENTRIES_SQL,
     "flag_blocked_pages": FLAG_BLOCKED_PAGES_SQL,
     "select_page_capture": SELECT_PAGE_CAPTURE_SQL,
     "pending_search_pages": PENDING_SEARCH_PAGES_SQL,
