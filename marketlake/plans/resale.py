@@ -345,7 +345,15 @@ WITH t AS (SELECT source_file, line_no,
            FROM resale_listings)
 SELECT source_file, line_no, ts AS date_posted, ts::DATE AS posted_date FROM t"""
 
+# The listing table carries no vendor name, type or SIREN, so the identity stays NULL.
+ENRICH_VENDORS_FROM_LISTINGS_SQL = """
+SELECT platform, brand_slug, snapshot_date, vendor_ref, 'https://www.leboncoin.fr/profil/' || vendor_ref AS url,
+       NULL::VARCHAR AS name, NULL::VARCHAR AS type, NULL::VARCHAR AS siren, count(*) AS listings
+FROM resale_listings WHERE platform = 'leboncoin_fr' AND vendor_ref IS NOT NULL
+GROUP BY platform, brand_slug, snapshot_date, vendor_ref"""
+
 REFERENCE_SQL = {
+    "enrich_vendors_from_listings": ENRICH_VENDORS_FROM_LISTINGS_SQL,
     "categorize_from_slash_path": CATEGORIZE_FROM_SLASH_PATH_SQL,
     "categorize_from_columns": CATEGORIZE_FROM_COLUMNS_SQL,
     "categorize_from_url_path": CATEGORIZE_FROM_URL_PATH_SQL,
