@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.plans import catalog, crawl, ebay_listings, resale, shared
 
@@ -261,3 +262,20 @@ def test_approx_distinct_sellers_error_bound(spark, data_dir, dataset):
     for k, (s, i) in want.items():
         assert abs(got[k][0] - s) <= 0.05 * s
         assert abs(got[k][1] - i) <= 0.05 * i
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_conform_listings_keeps_every_clean_row(spark, data_dir, dataset):
+    root = _root(data_dir, dataset)
+    parts = [ebay_listings.clean_ebay_listings(spark, root), catalog.clean_catalog_listings(spark, root),
+             resale.clean_resale_listings(spark, root)]
+    want = Counter()
+    for p in parts:
+        want.update(tuple(r) for r in p.select("platform", "source_file", "line_no", "url").collect())
+    conformed = shared.conform_listings(spark, root)
+    assert conformed.columns[:12] == shared.LISTING_COLUMNS
+    got = Counter(tuple(r) for r in conformed.select("platform", "source_file", "line_no", "url").collect())
+    assert got == want
+    # Every platform carries its own extra columns in the extras map.
+    keys = {r.platform: r.n for r in conformed.groupBy("platform").agg(F.max(F.size("extras")).alias("n")).collect()}
+    assert keys and all(n > 0 for n in keys.values())
