@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.plans import catalog, crawl, ebay_listings, resale, shared
+from marketlake.functions.privacy import personal_columns
+from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, shared, shops
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -279,3 +280,15 @@ def test_conform_listings_keeps_every_clean_row(spark, data_dir, dataset):
     # Every platform carries its own extra columns in the extras map.
     keys = {r.platform: r.n for r in conformed.groupBy("platform").agg(F.max(F.size("extras")).alias("n")).collect()}
     assert keys and all(n > 0 for n in keys.values())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_conform_vendors_keeps_every_clean_row(spark, data_dir, dataset):
+    root = _root(data_dir, dataset)
+    want = Counter()
+    for p in (ebay_sellers.clean_ebay_sellers(spark, root), shops.clean_catalog_vendors(spark, root)):
+        want.update(tuple(r) for r in p.select("platform", "url", "name").collect())
+    conformed = shared.conform_vendors(spark, root)
+    assert conformed.columns[:7] == shared.VENDOR_COLUMNS
+    assert Counter(tuple(r) for r in conformed.select("platform", "url", "name").collect()) == want
+    assert personal_columns(conformed) == ["location", "extras"]
