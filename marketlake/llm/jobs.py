@@ -30,7 +30,7 @@ from marketlake.sources.tables import read_table
 SHARDS = 16
 TRAINING_KEY = 20_240_603
 # A document is toxic from this expected grade on.
-TOXIC_SEVERITY = 0.5
+TOXIC_SEVERITY = 0.3
 GOOD_QUALITY = 0.3
 BASE_SECRETS = ["assign", "access", "hex"]
 BASE_PERSONAL = ["email", "ip", "card", "phone"]

@@ -18,7 +18,7 @@ from marketlake.llm.decontamination import NORMALISED
 from marketlake.llm.words import mix, word_edges, word_hashes
 
 # Labelled texts that the model is fitted on at most.
-SAMPLE_ROWS = 5000
+SAMPLE_ROWS = 8000
 # Words in fewer texts, or in a larger share of them, get no weight.
 MIN_TEXTS = 5
 MAX_SHARE = 0.3
@@ -125,9 +125,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
               .orderBy(F.xxhash64("labelled"), "labelled").limit(rows))
     found = (docs.select(F.col(doc_id).alias("labelled"), F.col(text).cast("binary").alias("text"))
              .join(F.broadcast(sample), "labelled").dropDuplicates(["labelled"])
-             .select("toxic", features_of("text").alias("words")).collect())
-    texts = [np.array(row.words, np.int64) for row in found]
-    grades = severity_grades(texts, np.array([row.toxic for row in found], np.int64))
+             .select("toxic", features_of("text").alias("features")).toArrow())
+    texts = [features.values.to_numpy() for features in found["features"]]
+    grades = severity_grades(texts, np.array(found["toxic"], np.int64))
     return fit_ordinal(texts, grades)
 
 
