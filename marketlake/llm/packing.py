@@ -110,7 +110,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value).encode_column
         packer = Packer(TaskContext.get().partitionId() << 33, capacity)
         rows: list[tuple] = []
 
@@ -119,8 +119,8 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
                                                zip(zip(*rows), PIECES)], schema=PIECES)
 
         for given in batches:
-            for name, content in zip(*given.columns):
-                rows += packer.add(name.as_py(), encode(content.as_py()) + end)
+            for name, ids in zip(given.column(0).to_pylist(), encode(given.column(1))):
+                rows += packer.add(name, ids + end)
                 if packer.waiting >= POOL:
                     rows += packer.fill(POOL // 2)
                 if len(rows) >= ROWS_IN_BATCH:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-# Distinct words whose ids a Python worker remembers (up to about 150 MB).
-REMEMBERED_WORDS = 600_000
+# Distinct words whose ids a Python worker remembers (up to about 250 MB).
+REMEMBERED_WORDS = 1_200_000
 WORDS_AT_ONCE = 256
-_BEFORE_POINT = re.compile(rb"(?<=[a-z])(?=[.,!?:;)])")
+TEXTS_AT_ONCE = 64
+# Between a letter (a-z or Latin-1) and an ASCII sign other than an apostrophe, where every
+# word ends; the signs then share one entry instead of one for each word before them.
+_AFTER_LETTERS = re.compile(rb"(?=[!-&(-/:-@\[-`{-~])(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))")
 
 
 class TextEncoder:
@@ -28,6 +34,9 @@ class TextEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[number for piece, number in self.tokenizer.get_vocab().items()
                         if piece.endswith("</w>")]] = True
+        # The same model without normalising: enough for words of lower-case ASCII letters.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
@@ -36,38 +45,48 @@ class TextEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words. Words of letters only are one run of pieces each, so
         several are encoded at once and told apart by the pieces that end a word."""
-        plain = []
+        plain, letters = [], []
         for word in words:
-            text = word.decode()
-            if text.isalpha():
-                plain.append((word, text))
+            if word.isalpha() and word.islower():  # of ASCII letters only
+                plain.append(word)
+            elif word.decode().isalpha():
+                letters.append(word)
             else:
-                self.known[word] = np.array(self._ids(text), "<u4").tobytes()
-        for first in range(0, len(plain), WORDS_AT_ONCE):
-            some = plain[first:first + WORDS_AT_ONCE]
-            ids = np.array(self._ids(" ".join(text for _, text in some)), "<u4")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            if len(ends) == len(some):
-                joined, start = ids.tobytes(), 0
-                for (word, _), end in zip(some, ends):
-                    self.known[word] = joined[4 * start:4 * end]
-                    start = end
-            else:
-                self.known.update((word, np.array(self._ids(text), "<u4").tobytes()) for word, text in some)
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit numbers; none for a missing text."""
-        text = text or b""
-        if b"<|" not in text:  # special tokens keep their case and their points
-            text = _BEFORE_POINT.sub(b" ", text.lower())
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
+                self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
+        for tokenizer, some in ((self.plain, plain), (self.tokenizer, letters)):
+            for first in range(0, len(some), WORDS_AT_ONCE):
+                self._learn_joined(tokenizer, some[first:first + WORDS_AT_ONCE])
+
+    def _learn_joined(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
+        ids = np.array(tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) == len(words):
+            joined = ids.tobytes()
+            self.known.update(zip(words, map(joined.__getitem__, map(slice, [0, *ends], ends))))
+        else:
+            self.known.update((word, np.array(self._ids(word.decode()), "<u4").tobytes()) for word in words)
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of UTF-8 texts as little-endian 32-bit numbers; none for a missing text."""
+        split = [self._words(text or b"") for text in texts]
+        new = set().union(*split).difference(self.known)
+        if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            self._learn([word for word in set(words) if word not in self.known])
-            return b"".join(map(self.known.__getitem__, words))
+                new = set().union(*split)
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    @staticmethod
+    def _words(text: bytes) -> list[bytes]:
+        if b"<|" in text:  # special tokens keep their case and their points
+            return text.split()
+        return _AFTER_LETTERS.sub(b" ", text.lower()).split()
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of an Arrow column, some texts at a time."""
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self.encode(texts[first:first + TEXTS_AT_ONCE].to_pylist())
 
 
 @cache

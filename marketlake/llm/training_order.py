@@ -55,7 +55,7 @@ def fixed_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(definition.value).encode, TaskContext.get().partitionId()
+        encode, task = encoder(definition.value).encode_column, TaskContext.get().partitionId()
         rows, number, waiting, held, names = [], 0, [], 0, []
 
         def batch() -> pa.RecordBatch:
@@ -63,11 +63,11 @@ def fixed_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str
                                                zip(zip(*rows), SEQUENCES)], schema=SEQUENCES)
 
         for given in batches:
-            for name, content in zip(*given.columns):
-                ids = np.append(np.frombuffer(encode(content.as_py()), "<u4"), end_id).astype("<u2")
+            for name, text_ids in zip(given.column(0).to_pylist(), encode(given.column(1))):
+                ids = np.append(np.frombuffer(text_ids, "<u4"), end_id).astype("<u2")
                 while len(ids):
                     waiting.append(ids[:length - held])
-                    names.append(name.as_py())
+                    names.append(name)
                     ids = ids[length - held:]
                     held += len(waiting[-1])
                     if held == length:
