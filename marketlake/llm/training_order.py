@@ -99,7 +99,7 @@ def write_training_shards(docs: DataFrame, tokenizer_file: str, path: str, key:
     spark = docs.sparkSession
     folder = new_folder(spark, "token-sequences")
     (fixed_sequences(docs, tokenizer_file, doc_id, text, length, end_id)
-     .write.option("compression", "zstd").parquet(folder))
+     .write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "6").parquet(folder))
     sequences = spark.read.schema(SEQUENCES_TYPE).parquet(folder)
     tasks = sequences.groupBy("task").agg(F.count("*").alias("sequences"))
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,7 +110,8 @@ def write_training_shards(docs: DataFrame, tokenizer_file: str, path: str, key:
     def slot_of(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(), count, key))
 
-    placed = (sequences.join(starts, "task").withColumn("slot", slot_of(F.col("first") + F.col("number")))
+    placed = (sequences.join(F.broadcast(starts), "task")  # one row for each task of the first pass
+              .withColumn("slot", slot_of(F.col("first") + F.col("number")))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
     (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
      .repartitionByRange("shard").sortWithinPartitions("shard", "slot").select("shard", "value")
