@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from marketlake.llm.components import connected_groups
 from marketlake.llm.storage import store
@@ -33,6 +34,9 @@ FREQUENT_SHINGLES = 1 << 17
 FREQUENT_IN_TASK = 4
 COUNT_BUFFER = 4_000_000
 SKETCH_WORDS = 8
+BITS = [f"bits{k}" for k in range(SKETCH_WORDS)]
+# Words of 64 bits in the filter that tells which texts are read again (2 MB).
+FILTER_WORDS = 1 << 18
 
 
 def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -76,84 +80,180 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """512 bits: whether an odd number of shingles falls on each. Two sketches differ in at
-    most as many bits as the sets differ in shingles."""
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS),
-                      minlength=64 * SKETCH_WORDS) & 1
+    """At least two bits a shingle: whether an odd number of shingles falls on each bit. Two
+    sketches differ in at most as many bits as the sets differ in shingles."""
+    width = 64 * SKETCH_WORDS
+    while width < 2 * len(shingles):
+        width *= 2
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % width, minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has with fewer words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
+
+
+@F.arrow_udf(T.LongType())
+def differing_bits(left: pa.Array, right: pa.Array) -> pa.Array:
+    found = []
+    for one, other in zip(left, right):
+        one, other = one.values.to_numpy(), other.values.to_numpy()
+        words = min(len(one), len(other))
+        found.append(int(np.bitwise_count((folded(one, words) ^ folded(other, words)).view(np.uint64)).sum()))
+    return pa.array(found, pa.int64())
+
+
+def node_of(shingles: np.ndarray) -> int:
+    """One number for a shingle set."""
+    return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
+
+
 def profile_texts(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, text_key, node (hash of the shingle set), n_shingles, prefix (first
-    shingles, rare ones first) and the sketch."""
+    """Per row: doc_id, text_key, node (hash of the shingle set), n_shingles, n_rare, the
+    sketch, its short form and prefix (first shingles, rare ones first). A task gives the prefix of equal sets once."""
     frequent = frequent_shingles(docs, "text", size)
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = shared.value
+        (known, ranks), seen = shared.value, set()
         for batch in batches:
-            nodes, counts, prefixes, sketches = [], [], [], []
+            nodes, counts, rare, prefixes, sketches = [], [], [], [], []
             for content in batch.column(2):
                 found = shingle_set(content.as_py(), size)
                 counts.append(len(found))
                 sketches.append(sketch(found))
                 if not len(found):
                     nodes.append(None)
-                    prefixes.append(found.view(np.int64))
+                    rare.append(0)
+                    prefixes.append(None)
                     continue
-                nodes.append(int(mix(np.array([found.sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0]))
+                nodes.append(node_of(found))
                 rank = np.zeros(len(found), np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     rank = np.where(known[at] == found, ranks[at] + 1, 0)
                 first = np.argsort(rank, kind="stable")[:prefix_length(len(found), percent)]
-                prefixes.append(found[first].view(np.int64))
-            bits = np.array(sketches, np.int64).reshape(-1, SKETCH_WORDS)
+                rare.append(int((rank[first] == 0).sum()))
+                prefixes.append(None if nodes[-1] in seen else found[first].view(np.int64))
+                seen.add(nodes[-1])
+            bits = np.array([folded(long, SKETCH_WORDS) for long in sketches], np.int64).reshape(-1, SKETCH_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), *[pa.array(bits[:, k]) for k in range(SKETCH_WORDS)]],
-                ["doc_id", "text_key", "node", "n_shingles", "prefix", *[f"bits{k}" for k in range(SKETCH_WORDS)]])
+                 pa.array(rare, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64())), *map(pa.array, bits.T)],
+                ["doc_id", "text_key", "node", "n_shingles", "n_rare", "prefix", "sketch", *BITS])
 
-    bits = ", ".join(f"bits{k} long" for k in range(SKETCH_WORDS))
+    bits = ", ".join(f"{name} long" for name in BITS)
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary")).mapInArrow(
-        profile, f"doc_id long, text_key long, node long, n_shingles long, prefix array<long>, {bits}")
+        profile, f"doc_id long, text_key long, node long, n_shingles long, n_rare long, prefix array<long>, "
+                 f"sketch array<long>, {bits}")
 
 
 def posting_lists(profiles: DataFrame) -> DataFrame:
-    """Rows (shingle, node, n_shingles, place) for prefix shingles that several nodes share."""
-    nodes = profiles.where("node is not null").select("node", "n_shingles", "prefix").dropDuplicates(["node"])
-    entries = nodes.select("node", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    """(shingle, node) for prefix shingles that several nodes share, with each node's figures."""
+    entries = profiles.select("node", F.explode("prefix").alias("shingle"))
     by_node = Window.partitionBy("shingle").orderBy("node")
-    return (entries.withColumn("shared", F.coalesce(F.lag("node").over(by_node), F.lead("node").over(by_node)))
-            .where("shared is not null").drop("shared"))
+    shared = (entries.withColumn("before", F.lag("node").over(by_node)).withColumn("after", F.lead("node").over(by_node))
+              .where("before <> node or after <> node").select("shingle", "node").distinct())
+    figures = ["n_shingles", "n_rare"]
+    nodes = profiles.where("prefix is not null").groupBy("node").agg(*[F.first(name).alias(name) for name in figures])
+    return shared.join(nodes, "node")
+
+
+def similar_sizes(a: str, b: str, percent: int) -> Column:
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
 
 
-def similar_size(a: str, b: str, percent: int) -> Column:
-    return ((100 * F.col(f"{a}.n_shingles") >= percent * F.col(f"{b}.n_shingles"))
-            & (100 * F.col(f"{b}.n_shingles") >= percent * F.col(f"{a}.n_shingles")))
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches allow the overlap; true for every pair that has it."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differing = sum(F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in BITS)
+    return (similar_sizes(a, b, percent)
+            & ((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1])))
 
 
-def shingle_sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame, text: str, size: int) -> DataFrame:
-    """(node, shingles) of the given nodes, each read again from one text that has the set."""
+def hub_pairs(postings: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Each node with the hub of each of its posting lists."""
+    return (postings.alias("p").join(hubs.alias("h"), "shingle")
+            .where(F.col("p.node") != F.col("h.node")).where(similar_sizes("p", "h", percent))
+            .select(F.least("p.node", "h.node").alias("a"), F.greatest("p.node", "h.node").alias("b")))
+
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(content.as_py(), size).view(np.int64) for content in texts],
-                        pa.list_(pa.int64()))
+def remaining_pairs(postings: DataFrame, hubs: DataFrame, groups: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs within a posting list whose nodes are still in different groups.
 
-    sources = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    texts = (docs.select(F.xxhash64(text).alias("text_key"), F.col(text).cast("binary").alias("text"))
-             .groupBy("text_key").agg(F.first("text").alias("text")))
-    return texts.join(sources, "text_key").select("node", shingles("text").alias("shingles"))
+    One side is always a node outside the hub's group, so a large group of copies costs only
+    its outsiders times its size.
+    """
+    hub_groups = (hubs.select("shingle", "node").join(groups, "node", "left")
+                  .select("shingle", F.coalesce("group", "node").alias("hub_group")))
+    members = (postings.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+               .join(hub_groups, "shingle").withColumn("outside", F.col("group") != F.col("hub_group")))
+    mixed = members.where("outside").select("shingle").distinct()
+    sketches = (profiles.where("prefix is not null").groupBy("node").agg(*[F.first(name).alias(name) for name in BITS]))
+    members = members.join(mixed, "shingle", "left_semi").join(sketches, "node").checkpoint()
+    return (members.where("outside").alias("o")
+            .join(members.alias("m"), (F.col("o.shingle") == F.col("m.shingle"))
+                  & (F.col("o.group") != F.col("m.group"))
+                  & (~F.col("m.outside") | (F.col("o.node") < F.col("m.node")))
+                  & may_be_similar("o", "m", percent))
+            .select(F.least("o.node", "m.node").alias("a"), F.greatest("o.node", "m.node").alias("b")))
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, text: str, size: int,
-                 percent: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the given nodes, and of few others, from a second pass over the texts.
+
+    A bit filter of fixed size on the hashes of the texts tells which ones are needed, so no
+    text is shuffled.
+    """
+    keys = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("key"))
+    place = F.pmod("key", F.lit(64 * FILTER_WORDS))
+    words = (keys.select(F.floor(place / 64).alias("word"), F.expr("shiftleft(1L, int(pmod(key, 64)))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    wanted = np.zeros(FILTER_WORDS, np.int64)
+    wanted[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, seen = shared.value, set()
+        for batch in batches:
+            key = batch.column(0).to_numpy()
+            place = key % (64 * FILTER_WORDS)
+            rows = []
+            for k in np.flatnonzero(bits[place >> 6] >> (place & 63) & 1).tolist():
+                if key[k] not in seen:
+                    seen.add(key[k])
+                    found = shingle_set(batch.column(1)[k].as_py(), size)
+                    if len(found):
+                        rows.append((node_of(found), found.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array([node for node, _ in rows], pa.int64()),
+                                              pa.array([found for _, found in rows], pa.list_(pa.int64()))],
+                                             ["node", "shingles"])
+
+    return (docs.select(F.xxhash64("text"), F.col("text").cast("binary"))
+            .mapInArrow(read, "node long, shingles array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+
+
+def similar_sketches(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sketches allow the overlap; this spares long texts a comparison."""
+    sketches = (profiles.where("prefix is not null").groupBy("node")
+                .agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
+    sides = [sketches.select(F.col("node").alias(name), F.struct("size", "sketch").alias(f"{name}_set"))
+             for name in ("a", "b")]
+    a, b = F.col("a_set"), F.col("b_set")
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .where((100 + percent) * differing_bits(a["sketch"], b["sketch"]) <= (100 - percent) * (a["size"] + b["size"]))
+            .select("a", "b"))
+
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that pass the other two orders and overlap by the threshold."""
-    pairs = pairs.distinct().checkpoint()
+    pairs = similar_sketches(pairs.distinct(), profiles, percent).checkpoint()
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = store(shingle_sets(docs, profiles, nodes, text, size), "shingle-sets")
+    sets = store(shingle_sets(docs, profiles, nodes, size), "shingle-sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
 
@@ -173,40 +273,6 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, text: s
             .select("a", "b").checkpoint())
 
 
-def hub_pairs(postings: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Each node with the hub of each of its posting lists."""
-    return (postings.alias("p").join(hubs.alias("h"), "shingle")
-            .where("p.node <> h.hub").where(similar_size("p", "h", percent))
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-
-
-def remaining_pairs(postings: DataFrame, hubs: DataFrame, groups: DataFrame, profiles: DataFrame,
-                    percent: int) -> DataFrame:
-    """Pairs within a posting list whose nodes are still in different groups.
-
-    One side is always a node outside the hub's group, so a large group of copies costs only
-    its outsiders times its size. Pairs whose sketches differ in more bits than two similar
-    sets can are left out.
-    """
-    bits = [f"bits{k}" for k in range(SKETCH_WORDS)]
-    sketches = (profiles.join(postings.select("node").distinct(), "node", "left_semi")
-                .groupBy("node").agg(*[F.first(name).alias(name) for name in bits]))
-    grouped = groups.withColumnRenamed("node", "hub").withColumnRenamed("group", "hub_group")
-    members = (postings.join(sketches, "node").join(groups, "node", "left")
-               .withColumn("group", F.coalesce("group", "node"))
-               .join(hubs.select("shingle", "hub").join(grouped, "hub", "left"), "shingle")
-               .withColumn("outside", F.col("group") != F.coalesce("hub_group", "hub"))
-               .select("shingle", "node", "n_shingles", "group", "outside", *bits).checkpoint())
-    differing = sum(F.bit_count(F.col(f"o.{name}").bitwiseXOR(F.col(f"m.{name}"))) for name in bits)
-    possible = (100 + percent) * differing <= (100 - percent) * (F.col("o.n_shingles") + F.col("m.n_shingles"))
-    return (members.where("outside").alias("o")
-            .join(members.alias("m"), (F.col("o.shingle") == F.col("m.shingle"))
-                  & (F.col("o.group") != F.col("m.group"))
-                  & (~F.col("m.outside") | (F.col("o.node") < F.col("m.node")))
-                  & similar_size("o", "m", percent) & possible)
-            .select(F.least("o.node", "m.node").alias("a"), F.greatest("o.node", "m.node").alias("b")))
-
-
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                       percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key, n_shingles and component_id.
@@ -220,11 +286,11 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = store(profile_texts(docs, size, percent), "shingle-profiles")
     postings = store(posting_lists(profiles), "shingle-postings")
-    hubs = (postings.groupBy("shingle").agg(F.min(F.struct("place", "node", "n_shingles")).alias("first"))
-            .select("shingle", F.col("first.node").alias("hub"), F.col("first.n_shingles").alias("n_shingles")))
-    links = linked_pairs(hub_pairs(postings, hubs, percent), docs, profiles, "text", size, percent)
+    figures = ["n_rare", "node", "n_shingles"]
+    hubs = (postings.groupBy("shingle").agg(F.min(F.struct(*figures)).alias("hub")).select("shingle", "hub.*"))
+    links = linked_pairs(hub_pairs(postings, hubs, percent), docs, profiles, size, percent)
     rest = remaining_pairs(postings, hubs, connected_groups(links), profiles, percent)
-    links = links.union(linked_pairs(rest, docs, profiles, "text", size, percent))
+    links = links.union(linked_pairs(rest, docs, profiles, size, percent))
 
     nodes = (profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
              .join(connected_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node")))
