@@ -15,8 +15,11 @@ from marketlake.functions.text import col, last_match
 
 JSON_OPTIONS = {"allowBackslashEscapingAnyCharacter": "true", "allowSingleQuotes": "true"}
 
-# A bare Python word in value position: after ':', '[' or ',' and before ',', '}' or ']'.
-_BARE = r"(?<=[:\[,]\s{{0,8}}){word}(?=\s*[,}}\]])"
+# Everything up to the next bare Python word: quoted texts are passed over whole, so words
+# inside them stay as they are. Each match starts where the last one ended.
+_BARE = (r"""\G((?:[^"'{first}]|"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|{first}(?!{rest}\b))*+){first}{rest}\b""")
+# A \xNN escape whose backslash is not itself escaped.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
 
 def literal_to_json(c: Column | str) -> Column:
@@ -26,9 +29,9 @@ def literal_to_json(c: Column | str) -> Column:
     word; JSON text passes through untouched.
     """
     text = col(c)
-    t = F.regexp_replace(text, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    t = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
     for word, repl in (("None", "null"), ("True", "true"), ("False", "false")):
-        t = F.regexp_replace(t, _BARE.format(word=word), repl)
+        t = F.regexp_replace(t, "(?s)" + _BARE.format(first=word[0], rest=word[1:]), "$1" + repl)
     return F.when(text.rlike(r"\\x|None|True|False"), t).otherwise(text)
 
 

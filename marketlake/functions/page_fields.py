@@ -71,6 +71,13 @@ class Element:
     def text(self):
         return "".join(self.strings())
 
+    def sole_text(self):
+        """The text of an element that holds nothing but one text, at any depth; else ''."""
+        node = self
+        while len(node.children) == 1 and isinstance(node.children[0], Element):
+            node = node.children[0]
+        return node.own_text() if all(isinstance(c, str) for c in node.children) else ""
+
     def own_text(self):
         return "".join(c for c in self.children if isinstance(c, str))
 
@@ -132,9 +139,9 @@ def _text(node):
 
 
 def _label_div(root, label, exact=False):
-    """The div whose own text is (or contains) ``label``."""
+    """The div whose own or only text is (or contains) ``label``."""
     def match(n):
-        own = n.own_text().strip()
+        own = (n.own_text().strip() or n.sole_text().strip())
         return own == label if exact else label in own
     return root.find("div", match)
 

@@ -179,7 +179,7 @@ def categorize_from_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorize_without_brand(spark: SparkSession, root: str) -> DataFrame:
-    return (_products(spark, root, RAKUTEN)
+    return (_products(spark, root, RAKUTEN).where(F.col("category_raw").isNotNull())
             .select(*FILE_ORDER, categories.from_path_without_brand("category_raw", "brand_slug").alias("c"))
             .select(*FILE_ORDER, "c.*"))
 
@@ -381,7 +381,7 @@ WITH b AS (
   SELECT source_file, line_no, category_raw,
          list_reduce(list_prepend(category_raw, list_filter(string_split(brand_slug, '_'), lambda w: w <> '')),
                      lambda acc, w: regexp_replace(acc, '(?i)' || regexp_escape(w), '', 'g')) AS text
-  FROM catalog_products WHERE platform = 'rakuten_fr'),
+  FROM catalog_products WHERE platform = 'rakuten_fr' AND category_raw IS NOT NULL),
 l AS (SELECT *, list_transform(string_split(text, '>'), lambda x: {_STRIP_SQL.format(x='x')}) AS levels FROM b),
 g AS (SELECT *, list_filter(list_transform(levels, lambda x: CASE WHEN contains(x, 'femme') THEN 'Femme'
                                                                WHEN contains(x, 'homme') THEN 'Homme' END),

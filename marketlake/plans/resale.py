@@ -193,9 +193,16 @@ def vinted_listings(df: DataFrame) -> DataFrame:
         *SCOPE, *FILE_ORDER)
 
 
+def first_per_vendor_item(df: DataFrame) -> DataFrame:
+    """The first row of each listing: vendor and URL, in any letter case."""
+    keyed = df.select("*", F.lower(F.regexp_replace("vendor_ref", "/$", "")).alias("_vendor"),
+                      F.lower("url").alias("_item"))
+    return keep_first(keyed, [*SCOPE, "_vendor", "_item"]).drop("_vendor", "_item")
+
+
 def mercari_listings(df: DataFrame) -> DataFrame:
-    """Mercari: the first row per URL; brand and details come from the details map."""
-    first = keep_first(df, [*SCOPE, "url"])
+    """Mercari: the first row per vendor and URL; brand and details come from the details map."""
+    first = first_per_vendor_item(df)
     staged = with_staged(first, "_d", parse_object("details"), last_wins_map).select(
         "*", categories.from_slash_path("category_path", "brand_slug").alias("_c"))
     d = F.col("_d")
@@ -222,8 +229,8 @@ def mercari_listings(df: DataFrame) -> DataFrame:
 
 
 def poshmark_listings(df: DataFrame) -> DataFrame:
-    """Poshmark: the first row per URL; the vendor is the closet."""
-    first = keep_first(df, [*SCOPE, "url"])
+    """Poshmark: the first row per vendor and URL; the vendor is the closet."""
+    first = first_per_vendor_item(df)
     staged = first.select("*", categories.from_columns("category_path").alias("_c"))
     vendor_url = F.concat(F.lit(POSHMARK_CLOSET_PREFIX), F.col("vendor_ref"))
     return staged.select(
@@ -238,8 +245,8 @@ def poshmark_listings(df: DataFrame) -> DataFrame:
 
 
 def leboncoin_listings(df: DataFrame) -> DataFrame:
-    """Leboncoin: the first row per URL; prices in euros."""
-    first = keep_first(df, [*SCOPE, "url"])
+    """Leboncoin: the first row per vendor and URL; prices in euros."""
+    first = first_per_vendor_item(df)
     staged = first.select("*", parse_object("details").alias("_d"))
     vendor_url = F.concat(F.lit(LEBONCOIN_PROFILE_PREFIX), F.col("vendor_ref"))
     return staged.select(

@@ -2,7 +2,7 @@
 
 Every write goes through Spark's writers, so it is distributed and commits atomically per
 job. Appends add new files and never rewrite earlier ones. Snapshot writes replace only
-the snapshot dates present in the new data, so a job can be rerun for one snapshot date
+the scopes present in the new data, so a job can be rerun for one platform, brand and date
 without touching the others.
 """
 
@@ -48,8 +48,15 @@ SNAPSHOT_PARTITIONS = ["snapshot_date", "platform", "brand_slug"]
 
 
 def write_clean_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a clean table partitioned by scope, replacing every snapshot date present in
-    ``df`` (all its platforms and brands) and leaving other dates intact.
+    """Write a clean table partitioned by scope, replacing only the scopes (snapshot date,
+    platform and brand) that ``df`` has rows of. Everything else stays."""
+    (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*SNAPSHOT_PARTITIONS).save(path))
+
+
+def replace_snapshot_dates(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """As :func:`write_clean_snapshot`, but also clear the other platforms and brands of every
+    snapshot date present in ``df``.
 
     The layout is ``snapshot_date=/platform=/brand_slug=``: a snapshot date leads, so a
     rerun of one date is a static overwrite of that date's subtree. The rewrite goes

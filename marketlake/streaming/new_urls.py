@@ -5,13 +5,9 @@ and query-less URL, and drops keys it has already emitted. The seen keys live in
 checkpointed state store, so a restarted query neither repeats a key nor misses files
 that arrived while it was down; the file sink commits each batch exactly once.
 
-State grows with the number of distinct keys. Give each snapshot period its own
-checkpoint (as the crawler keeps one log per run date) to bound it, and prefer the
-RocksDB state store for large key sets. Alternatively pass ``retention_days``: the
-snapshot date becomes the event time, with a watermark that many days behind the newest
-snapshot seen, and Spark evicts the keys of older snapshots. Captures of a snapshot that
-arrive after it fell behind the watermark are then dropped as late, so choose a
-retention longer than captures can lag.
+State grows with the number of distinct keys; the RocksDB state store that ``session`` sets
+keeps it on disk. Give each snapshot period its own checkpoint (as the crawler keeps one log
+per run date) to bound it without losing late captures.
 """
 
 from __future__ import annotations
@@ -23,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake import SCOPE
 from marketlake.functions.text import cut_query
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEYED_KINDS = ("item", "vendor")
 
 
@@ -34,29 +29,16 @@ def new_url_keys(captures: DataFrame) -> DataFrame:
             .dropDuplicates([*SCOPE, "url"]))
 
 
-def new_url_keys_with_retention(captures: DataFrame, retention_days: int) -> DataFrame:
-    """As :func:`new_url_keys` on a stream, keeping state only for snapshots within
-    ``retention_days`` of the newest one seen."""
-    keyed = (captures.where(F.col("kind").isin(list(KEYED_KINDS)))
-             .select(*SCOPE, cut_query("url").alias("url"),
-                     F.col("snapshot_date").cast("timestamp").alias("_snapshot_time"))
-             .withWatermark("_snapshot_time", f"{int(retention_days)} days"))
-    return keyed.dropDuplicates([*SCOPE, "url", "_snapshot_time"]).drop("_snapshot_time")
-
-
 def start_new_urls_stream(spark: SparkSession, source_dir: str, schema: str, sink_dir: str,
-                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                          retention_days: int | None = None) -> StreamingQuery:
+                          checkpoint_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Process every capture file present now, then stop (``availableNow``).
 
     Run it again after more files land: the checkpoint carries the seen keys over.
-    ``retention_days`` bounds the state as described in the module notes.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
-    keys = new_url_keys(stream) if retention_days is None else new_url_keys_with_retention(stream, retention_days)
+    keys = new_url_keys(reader.parquet(source_dir))
     return (keys.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True)

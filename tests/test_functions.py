@@ -107,3 +107,21 @@ def test_personal_columns_are_tagged_and_dropped(spark):
     assert personal_columns(tagged) == ["legal_name", "vat", "location"]
     assert drop_personal(tagged).columns == ["url"]
     assert [tuple(r) for r in tagged.collect()] == [("s1", "Jean Dupont", "FR00123", "1 rue X")]
+
+
+def test_bare_words_change_only_outside_quotes(spark):
+    from marketlake.functions.literals import parse_object
+    # Made-up attribute cells.
+    rows = ["{'Closure': 'Zip, None, Snap', 'Lining':            None, 'New': True}",
+            '{"Closure": "True", "Note": "a, None, b"}', "{'Case': 'it\\x27s', 'None': 'x'}"]
+    got = [r.m for r in spark.createDataFrame([(k, t) for k, t in enumerate(rows)], "k int, t string")
+           .select("k", parse_object("t").alias("m")).orderBy("k").collect()]
+    assert got == [{"Closure": "Zip, None, Snap", "Lining": None, "New": "true"},
+                   {"Closure": "True", "Note": "a, None, b"}, {"Case": "it's", "None": "x"}]
+
+
+def test_nested_labels_are_found():
+    from marketlake.functions.page_fields import _label_div, parse_html
+    for label in ("<div>Item location:</div>", "<div><span>Item location:</span></div>"):
+        found = _label_div(parse_html(f"<body>{label}<div>Paris</div></body>"), "Item location:")
+        assert found is not None and found.sibling(1).text() == "Paris"

@@ -20,13 +20,22 @@ def test_append_creates_then_appends(spark, work_dir):
     assert sorted(tuple(r) for r in writers.read_stored(spark, path).collect()) == [("x", 1), ("x", 1)]
 
 
-def test_snapshot_write_replaces_only_written_dates(spark, work_dir):
+def test_snapshot_write_keeps_other_scopes(spark, work_dir):
+    path = os.path.join(work_dir, "clean")
+    d = dt.date(2024, 1, 1)
+    df = spark.createDataFrame([("p", "a", d, "old"), ("q", "a", d, "kept")], f"{SCOPE_DDL}, title string")
+    writers.write_clean_snapshot(df, path)
+    writers.write_clean_snapshot(df.where("platform = 'p'").withColumn("title", F.lit("new")), path)
+    assert sorted(r.title for r in writers.read_stored(spark, path).collect()) == ["kept", "new"]
+
+
+def test_replacing_snapshot_dates_clears_them_whole(spark, work_dir):
     path = os.path.join(work_dir, "clean")
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     rows = [("p", "a", d1, "Ta"), ("p", "b", d1, "xb"), ("p", "a", d2, "ya")]
     df = spark.createDataFrame(rows, f"{SCOPE_DDL}, title string")
     writers.write_clean_snapshot(df, path)
-    writers.write_clean_snapshot(df.where((F.col("snapshot_date") == d1) & F.col("title").startswith("T")), path)
+    writers.replace_snapshot_dates(df.where((F.col("snapshot_date") == d1) & F.col("title").startswith("T")), path)
     got = sorted(tuple(r) for r in writers.read_stored(spark, path).select("platform", "brand_slug", "snapshot_date", "title").collect())
     assert got == [("p", "a", d1, "Ta"), ("p", "a", d2, "ya")]
     folders = [n for n in os.listdir(path) if not n.startswith((".", "_"))]
@@ -75,22 +84,3 @@ def test_new_url_stream_survives_restarts(spark, work_dir):
         start_new_urls_stream(spark, source, schema, sink, ckpt).awaitTermination()
     got = sorted((r.brand_slug, r.url) for r in spark.read.parquet(sink).collect())
     assert got == [("b", "https://x/ITM/1"), ("b", "https://x/itm/1"), ("b", "https://x/usr/s"), ("c", "https://x/itm/1")]
-
-
-def test_new_url_stream_retention_evicts_old_snapshots(spark, work_dir):
-    schema = f"{SCOPE_DDL}, url string, kind string"
-    d0, d1 = dt.date(2024, 1, 1), dt.date(2024, 1, 31)
-    source, sink, ckpt = (os.path.join(work_dir, x) for x in ("src", "sink", "ckpt"))
-    runs = [[("p", "b", d0, "https://x/itm/a", "item"), ("p", "b", d0, "https://x/itm/b?q=1", "item")],
-            [("p", "b", d1, "https://x/itm/a", "item")],
-            # A late capture of the evicted snapshot, a repeat, and a new key.
-            [("p", "b", d0, "https://x/itm/c", "item"), ("p", "b", d1, "https://x/itm/a?z", "item"),
-             ("p", "b", d1, "https://x/itm/b", "item")]]
-    query = None
-    for rows in runs:
-        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
-        query = start_new_urls_stream(spark, source, schema, sink, ckpt, retention_days=7)
-        query.awaitTermination()
-    got = sorted((r.snapshot_date, r.url) for r in spark.read.parquet(sink).collect())
-    assert got == [(d0, "https://x/itm/a"), (d0, "https://x/itm/b"), (d1, "https://x/itm/a"), (d1, "https://x/itm/b")]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
