@@ -17,12 +17,13 @@ from marketlake.llm.near_duplicates import similarity_groups
 from marketlake.llm.ordinal import fit_toxicity, with_severity
 from marketlake.llm.packing import pack_sequences
 from marketlake.llm.secret_scan import find_secrets, redact
-from marketlake.llm.storage import store
+from marketlake.llm.storage import store, use_small_batches
 from marketlake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity is below the toxic grade."""
+    use_small_batches(spark)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return with_severity(docs, model).where(F.col("severity") < jobs.TOXIC_SEVERITY).select(docs.columns)
 
@@ -32,6 +33,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without words are in no group and all stay.
     """
+    use_small_batches(spark)
     groups = similarity_groups(docs)
     first = (groups.where("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id")
              .agg(F.min("text_key").alias("text_key")))
@@ -45,6 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items; mostly copied ones go."""
+    use_small_batches(spark)
     return with_length(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
@@ -56,6 +59,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
+    use_small_batches(spark)
     return jobs.packed_digest(pack_sequences(docs, jobs.tokenizer_file()))
 
 

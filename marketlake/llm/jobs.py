@@ -23,7 +23,7 @@ from marketlake.llm.rule_ensemble import fit_quality, with_quality
 from marketlake.llm.secret_scan import RULES, find_secrets
 from marketlake.llm.sharding import assign_shards
 from marketlake.llm.spans import listed
-from marketlake.llm.storage import new_folder
+from marketlake.llm.storage import new_folder, use_small_batches
 from marketlake.llm.training_order import write_training_shards
 from marketlake.sources.tables import read_table
 
@@ -41,6 +41,7 @@ def tokenizer_file() -> str:
 
 
 def document_texts(spark: SparkSession, root: str) -> DataFrame:
+    use_small_batches(spark)
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 

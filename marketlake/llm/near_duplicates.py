@@ -32,7 +32,7 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1 << 17
 # A map task reports a shingle as frequent from this many texts on.
 FREQUENT_IN_TASK = 4
-COUNT_BUFFER = 4_000_000
+COUNT_BUFFER = 2_000_000
 SKETCH_WORDS = 8
 BITS = [f"bits{k}" for k in range(SKETCH_WORDS)]
 # Words of 64 bits in the filter that tells which texts are read again (2 MB).

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import shared_dir
 
+TEXTS_IN_BATCH = 1000
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new folder beneath ``spark.checkpoint.dir``.
@@ -26,6 +28,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send at most 1,000 texts at once to Python, so that a worker holds a few MB of them."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(name)) > TEXTS_IN_BATCH:
+        spark.conf.set(name, str(TEXTS_IN_BATCH))
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to a new shared folder and read it back.
 
