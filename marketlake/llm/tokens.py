@@ -11,8 +11,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-# Distinct words whose ids a Python worker remembers (up to about 130 MB).
-REMEMBERED_WORDS = 600_000
+# Distinct words whose ids a Python worker remembers (up to about 60 MB).
+REMEMBERED_WORDS = 250_000
 WORDS_AT_ONCE = 256
 TEXTS_AT_ONCE = 64
 # Between a letter (a-z or Latin-1) and an ASCII sign other than an apostrophe, where every
