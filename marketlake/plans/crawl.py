@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from marketlake import SCOPE
 from marketlake.functions.text import cut_query
 from marketlake.operators import crawl, pages
+from marketlake.operators.dedup import keep_first
 from marketlake.sources.tables import read_table
+from marketlake.sources.writers import append_stage_table, read_ledger, update_ledger
 
 
 def captures(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +107,6 @@ def extract_vendor_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def first_hits(hits: DataFrame) -> DataFrame:
     """The first hit in file order per scope and query-less item URL."""
-    from marketlake.operators.dedup import keep_first
     rows = hits.select(*SCOPE, cut_query("extracted_urls").alias("item_url"), "page_number",
                        "listing_date", "source_file", "line_no")
     return keep_first(rows, [*SCOPE, "item_url"]).drop("source_file", "line_no")
@@ -162,40 +163,65 @@ def _chosen(caps: DataFrame, kind: str, pending: DataFrame, key: str) -> DataFra
     return caps.join(chosen, "capture_id", "left_semi")
 
 
-def crawl_search_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Seeds to search hits: for every seed, the not-yet-logged search pages' chosen
-    captures, their tiles up to the first empty page, one row per tile."""
-    caps = captures(spark, root)
-    seeds = scan_seed_urls(spark, root).select(F.col("url").alias("seed_url"))
+def found_hits(caps: DataFrame, seeds: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per result tile of the search pages that ``log`` lacks, for the given seeds.
+
+    Pages count in order up to the first one without results. A page with the notice that no
+    more than 10,000 results are shown has none.
+    """
     search = caps.where(F.col("kind") == "search").join(seeds, "seed_url", "left_semi")
-    todo = crawl.pending_search_pages(search, ledger(spark, root))
-    chosen = _chosen(search, "search", todo, "url")
-    parsed = pages.with_page_fields(chosen, ["capture_id", *SCOPE, "seed_url", "page_number"])
-    kept = pages.best_result_pages(parsed.where(~F.col("has_result_cap")), [*SCOPE, "seed_url"])
+    todo = crawl.pending_search_pages(search, log)
+    parsed = pages.with_page_fields(_chosen(search, "search", todo, "url"),
+                                    ["capture_id", *SCOPE, "seed_url", "page_number"])
+    shown = parsed.withColumn("tiles", F.filter("tiles", lambda tile: ~F.col("has_result_cap")))
+    kept = pages.best_result_pages(shown, [*SCOPE, "seed_url"])
     return (kept.select(*SCOPE, "seed_url", "page_number", "capture_id", F.posexplode("tiles").alias("pos", "t"))
             .select(*SCOPE, "seed_url", "page_number", (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("t.title").alias("extracted_title"), F.col("t.link").alias("extracted_urls"),
                     F.col("t.date_text").alias("listing_date"), "capture_id"))
 
 
-def crawl_listing_details(spark: SparkSession, root: str) -> DataFrame:
-    """Pending search hits to raw listing rows (the collector's eighteen fields)."""
+def crawl_search_pages(spark: SparkSession, root: str, hits_path: str, ledger_path: str) -> None:
+    """Seeds to stored search hits: append the hits of all pending search pages to the table at
+    ``hits_path``, then log the pages and their seeds in the ledger at ``ledger_path``.
+
+    An item found several times in a scope keeps its first hit. A run that stops before it logs
+    leaves its pages pending, so no hit is lost.
+    """
+    log = read_ledger(spark, ledger_path)
     caps = captures(spark, root)
-    hits = read_table(spark, root, "search_hits")
-    todo = crawl.pending_listings(hits, ledger(spark, root))
-    rows = item_page_rows(_chosen(caps, "item", todo, "item_url"), hits)
-    return rows.select(*SCOPE, "page_number", "title", F.col("item_url").alias("url"), "price_buy_it_now",
+    seeds = scan_seed_urls(spark, root).select(F.col("url").alias("seed_url"))
+    hits = found_hits(caps, seeds, log).checkpoint()
+    items = hits.withColumn("item_url", cut_query("extracted_urls"))
+    append_stage_table(keep_first(items, [*SCOPE, "item_url"], ["seed_url", "page_number", "position"])
+                       .drop("item_url"), hits_path)
+    fetched = caps.where((F.col("kind") == "search") & pages.is_usable(F.col("body"))).join(seeds, "seed_url", "left_semi")
+    done = (fetched.join(hits.select("capture_id").distinct(), "capture_id", "left_semi").select(*SCOPE, "url")
+            .union(fetched.select(*SCOPE, "seed_url")))
+    update_ledger(spark, ledger_path, done.withColumn("stage", F.lit("search")))
+
+
+def crawl_listing_details(spark: SparkSession, root: str, hits: DataFrame, listings_path: str, ledger_path: str) -> None:
+    """Search hits to stored listings: append the collector's eighteen fields of every pending
+    item with a usable capture to the table at ``listings_path``, then log the items."""
+    todo = crawl.pending_listings(hits, read_ledger(spark, ledger_path))
+    rows = item_page_rows(_chosen(captures(spark, root), "item", todo, "item_url"), hits)
+    rows = rows.select(*SCOPE, "page_number", "title", F.col("item_url").alias("url"), "price_buy_it_now",
                        "price_bidding", "location", "ships_to", "shipping_price", "shipping_type",
                        "payment_methods", "type_of_buy", "seller_name", "seller_url", "seller_rating",
                        "seller_rating_count", "item_number", "description", "all_categories", "listing_date",
-                       "capture_id")
-
-
-def crawl_seller_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Pending sellers of the listing export to fourteen-field profile rows."""
-    caps = captures(spark, root)
-    todo = crawl.pending_vendors(read_table(spark, root, "raw_listings"), ledger(spark, root))
-    return vendor_page_rows(_chosen(caps, "vendor", todo, "vendor_url"), todo)
+                       "capture_id").checkpoint()
+    append_stage_table(rows, listings_path)
+    update_ledger(spark, ledger_path, rows.withColumn("stage", F.lit("item")))
+
+
+def crawl_seller_profiles(spark: SparkSession, root: str, profiles_path: str, ledger_path: str) -> None:
+    """Sellers of the listing export to stored profiles: append the fourteen fields of every
+    pending seller with a usable capture to the table at ``profiles_path``, then log them."""
+    todo = crawl.pending_vendors(read_table(spark, root, "raw_listings"), read_ledger(spark, ledger_path))
+    rows = vendor_page_rows(_chosen(captures(spark, root), "vendor", todo, "vendor_url"), todo).checkpoint()
+    append_stage_table(rows, profiles_path)
+    update_ledger(spark, ledger_path, rows.withColumn("stage", F.lit("vendor")))
 
 
 def crawl_ledger_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,8 @@ from marketlake import SCOPE
 from marketlake.operators.crawl import new_ledger_keys
 from marketlake.session import shared_dir
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -116,6 +117,13 @@ def _delete(spark: SparkSession, path: str) -> None:
 LEDGER_COLUMNS = [*SCOPE, "stage", "url"]
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ledger's keys; none if the ledger does not exist yet."""
+    if _table_exists(spark, path):
+        return read_stored(spark, path).select(*LEDGER_COLUMNS)
+    return spark.createDataFrame([], "platform string, brand_slug string, snapshot_date date, stage string, url string")
+
+
 def update_ledger(spark: SparkSession, path: str, entries: DataFrame) -> DataFrame:
     """Append to the stored ledger only the (scope, stage, url) keys it lacks, then read
     it back as distinct keys. A missing ledger counts as empty."""
