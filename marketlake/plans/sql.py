@@ -7,9 +7,9 @@ their names.
 
 from __future__ import annotations
 
-from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, shared, shops
+from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, resale_vendors, shared, shops
 
-_MODULES = (ebay_listings, ebay_sellers, catalog, shops, resale, shared, crawl)
+_MODULES = (ebay_listings, ebay_sellers, catalog, shops, resale, resale_vendors, shared, crawl)
 
 
 def reference_sql() -> dict[str, str]:
