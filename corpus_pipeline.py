@@ -31,12 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group; one row if that id repeats in it.
 
-    Documents without words are in no group and all stay.
+    A document without an id is chosen only if its group holds no id. Documents without words
+    are in no group and all stay.
     """
     use_small_batches(spark)
     groups = similarity_groups(docs)
-    first = (groups.where("n_shingles > 0 and doc_id <=> component_id").groupBy("doc_id")
-             .agg(F.min("text_key").alias("text_key")))
+    first = (groups.where("n_shingles > 0").groupBy("group")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")).select("first.*"))
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
     wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))
     worded = keyed.where(~wordless)

@@ -275,13 +275,15 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: i
 
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                       percent: int = PERCENT) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_key, n_shingles and component_id.
+    """Per row of ``docs``: doc_id, text_key, n_shingles, component_id and group.
 
     Two texts are linked if their sets of ``size``-word shingles share at least ``percent``
     percent of their union. component_id is the smallest doc_id that links reach, the row's own
     included. A NULL or blank text has no shingles and no links. Rows with equal texts, also
     under one doc_id, are linked; NULL doc_ids are passed over when a group is named.
-    text_key (the hash of the text) tells rows with one doc_id apart. Other columns are ignored.
+    text_key (the hash of the text) tells rows with one doc_id apart. Unrelated texts under one
+    doc_id share a component_id, but not the group (a hash, NULL without shingles). Other columns
+    are ignored.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = store(profile_texts(docs, size, percent), "shingle-profiles")
@@ -295,6 +297,6 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     nodes = (profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
              .join(connected_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node")))
     names = nodes.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = nodes.join(names, "group").select("node", "component_id")
+    named = nodes.join(names, "group").select("node", "component_id", "group")
     return (profiles.select("doc_id", "text_key", "node", "n_shingles").join(named, "node", "left")
-            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group"))
