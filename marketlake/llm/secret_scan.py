@@ -30,11 +30,21 @@ class Rule:
     shortest: int = 0
 
 
+# A private key reaches to its END line, whatever quotes, line marks or escaped line ends its
+# lines carry. Without one it reaches over the lines that hold only base64, and over long or
+# padded pieces of base64 on other lines.
+KEY_HEADERS = r"(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+"
+KEY_LINE = r"(?:\\[nr]|[\s\"',>#*|])*+(?:[A-Za-z0-9+/]{20,}+=*+|[A-Za-z0-9+/]++=++)"
+KEY_SHORT_LINE = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+[A-Za-z0-9+/]++(?=[\x20\t]*+(?:[\r\n\\\"']|$))"
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+               r"(?:(?:[^-]++|-(?!----))*+-{5,}END [A-Z ]{0,20}PRIVATE KEY-----"
+               rf"|{KEY_HEADERS}(?:{KEY_LINE}|{KEY_SHORT_LINE})*+)")
+
 RULES = [
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
