@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import SCOPE
-from marketlake.functions.text import cut_query
+from marketlake.functions.text import cut_query, whole_number
 from marketlake.operators import crawl, pages
 from marketlake.operators.dedup import keep_first
 from marketlake.sources.tables import read_table
-from marketlake.sources.writers import append_stage_table, read_ledger, update_ledger
+from marketlake.sources.writers import append_stage_table, read_ledger, read_stage_table, update_ledger
 
 
 def captures(spark: SparkSession, root: str) -> DataFrame:
@@ -163,41 +163,63 @@ def _chosen(caps: DataFrame, kind: str, pending: DataFrame, key: str) -> DataFra
     return caps.join(chosen, "capture_id", "left_semi")
 
 
-def found_hits(caps: DataFrame, seeds: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per result tile of the search pages that ``log`` lacks, for the given seeds.
+SEARCH = [*SCOPE, "seed_url"]
 
-    Pages count in order up to the first one without results. A page with the notice that no
-    more than 10,000 results are shown has none.
+
+def read_search_pages(search: DataFrame, log: DataFrame) -> DataFrame:
+    """Tiles and known page count of the usable pages that ``log`` lacks.
+
+    The first page of their searches is read again if it is logged, for its page count. A page
+    with the notice that no more than 10,000 results are shown has no tiles.
     """
-    search = caps.where(F.col("kind") == "search").join(seeds, "seed_url", "left_semi")
     todo = crawl.pending_search_pages(search, log)
-    parsed = pages.with_page_fields(_chosen(search, "search", todo, "url"),
-                                    ["capture_id", *SCOPE, "seed_url", "page_number"])
-    shown = parsed.withColumn("tiles", F.filter("tiles", lambda tile: ~F.col("has_result_cap")))
-    kept = pages.best_result_pages(shown, [*SCOPE, "seed_url"])
-    return (kept.select(*SCOPE, "seed_url", "page_number", "capture_id", F.posexplode("tiles").alias("pos", "t"))
-            .select(*SCOPE, "seed_url", "page_number", (F.col("pos") + 1).cast("int").alias("position"),
-                    F.col("t.title").alias("extracted_title"), F.col("t.link").alias("extracted_urls"),
-                    F.col("t.date_text").alias("listing_date"), "capture_id"))
+    first = search.where("page_number = 1").join(todo.select(*SEARCH).distinct(), SEARCH, "left_semi")
+    parsed = pages.with_page_fields(_chosen(search, "search", todo.union(first.select(*SEARCH, "url")), "url"),
+                                    ["capture_id", *SEARCH, "page_number"])
+    known = ~F.col("has_result_cap") & whole_number("count_text").isNotNull()
+    return parsed.select("capture_id", *SEARCH, "page_number",
+                         F.filter("tiles", lambda tile: ~F.col("has_result_cap")).alias("tiles"),
+                         F.when(known, pages.page_count(F.col("has_result_cap"), F.col("count_text"))).alias("pages"))
+
+
+def finished_searches(read: DataFrame, done: DataFrame) -> DataFrame:
+    """The searches whose pages are all in ``done``, up to the known page count or the first
+    page without results."""
+    last = F.least(F.max("pages"), F.min(F.when(F.size("tiles") == 0, F.col("page_number") - 1)))
+    return (read.groupBy(*SEARCH).agg(last.alias("last")).join(done, SEARCH, "left")
+            .groupBy(*SEARCH, "last").agg(F.count(F.when(F.col("page_number").between(1, F.col("last")), 1)).alias("n"))
+            .where("n >= last").select(*SEARCH))
 
 
 def crawl_search_pages(spark: SparkSession, root: str, hits_path: str, ledger_path: str) -> None:
     """Seeds to stored search hits: append the hits of all pending search pages to the table at
-    ``hits_path``, then log the pages and their seeds in the ledger at ``ledger_path``.
+    ``hits_path``, then log the pages in the ledger at ``ledger_path``.
 
-    An item found several times in a scope keeps its first hit. A run that stops before it logs
-    leaves its pages pending, so no hit is lost.
+    Pages count in order up to the first one without results. A seed is logged once all its pages
+    up to there, or up to the known page count, are; until then a page that was blocked or not
+    stored yet stays pending. An item found several times in a scope keeps the hit stored first.
+    A run that stops before it logs leaves its pages pending, so no hit is lost.
     """
     log = read_ledger(spark, ledger_path)
-    caps = captures(spark, root)
     seeds = scan_seed_urls(spark, root).select(F.col("url").alias("seed_url"))
-    hits = found_hits(caps, seeds, log).checkpoint()
-    items = hits.withColumn("item_url", cut_query("extracted_urls"))
-    append_stage_table(keep_first(items, [*SCOPE, "item_url"], ["seed_url", "page_number", "position"])
-                       .drop("item_url"), hits_path)
-    fetched = caps.where((F.col("kind") == "search") & pages.is_usable(F.col("body"))).join(seeds, "seed_url", "left_semi")
-    done = (fetched.join(hits.select("capture_id").distinct(), "capture_id", "left_semi").select(*SCOPE, "url")
-            .union(fetched.select(*SCOPE, "seed_url")))
+    search = captures(spark, root).where(F.col("kind") == "search").join(seeds, "seed_url", "left_semi")
+    read = read_search_pages(search, log).checkpoint()
+    page = [*SEARCH, "page_number"]
+    logged = (search.join(log.where(F.col("stage") == "search"), [*SCOPE, "url"], "left_semi")
+              .select(*page).distinct().checkpoint())
+    fresh = pages.best_result_pages(read, SEARCH).join(logged, page, "left_anti")
+    hits = (fresh.select(*page, "capture_id", F.posexplode("tiles").alias("pos", "t"))
+            .select(*page, (F.col("pos") + 1).cast("int").alias("position"),
+                    F.col("t.title").alias("extracted_title"), F.col("t.link").alias("extracted_urls"),
+                    F.col("t.date_text").alias("listing_date"), "capture_id"))
+    items = keep_first(hits.withColumn("item_url", cut_query("extracted_urls")), [*SCOPE, "item_url"],
+                       ["seed_url", "page_number", "position"])
+    stored = read_stage_table(spark, hits_path, hits.schema).select(*SCOPE, cut_query("extracted_urls").alias("item_url"))
+    append_stage_table(items.join(stored, [*SCOPE, "item_url"], "left_anti").select(*hits.columns).checkpoint(), hits_path)
+    new = fresh.select(*page)
+    finished = finished_searches(read, logged.union(new))
+    done = (search.join(new, page, "left_semi").select(*SCOPE, "url")
+            .union(finished.select(*SCOPE, F.col("seed_url").alias("url"))))
     update_ledger(spark, ledger_path, done.withColumn("stage", F.lit("search")))
 
 

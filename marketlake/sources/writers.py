@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlake import SCOPE
 from marketlake.operators.crawl import new_ledger_keys
@@ -45,6 +46,11 @@ def append_stage_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+def read_stage_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet stage table; none if it does not exist yet."""
+    return read_stored(spark, path) if _table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 SNAPSHOT_PARTITIONS = ["snapshot_date", "platform", "brand_slug"]
 
 

@@ -3,6 +3,8 @@ nothing pending."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from marketlake.plans import crawl
 from marketlake.sources.writers import read_ledger, read_stored
 from tests.test_operators import ITEM_PAGE, SCOPE_DDL, SEARCH_PAGE, _captures
@@ -31,6 +33,26 @@ def test_search_pages_are_stored_and_logged_once(spark, work_dir):
         assert sorted(r.url for r in read_ledger(spark, log).collect()) == ["https://x.example/1", "https://x.example/2", "seed"]
 
 
+def test_a_page_with_a_late_good_capture_is_read_in_a_later_run(spark, work_dir):
+    def page(k):
+        return SEARCH_PAGE.replace("1,000", "500").replace("itm/1?h=1", f"itm/1?h={k}").replace("itm/3", f"itm/1{k}")
+
+    path = os.path.join(work_dir, "page_captures.parquet")
+    _captures(spark, [(1, "search", 1, page(1)), (2, "search", 2, "short"), (3, "search", 3, page(3))]).write.parquet(path)
+    _store(spark, work_dir, seed_urls=([("B", "seed")], "brand_name string, url string"))
+    hits, log = os.path.join(work_dir, "hits"), os.path.join(work_dir, "log")
+    urls = [f"https://x.example/{k}" for k in (1, 2, 3)]
+    found = [(1, "https://x.example/itm/11"), (1, "https://x.example/itm/1?h=1"), (3, "https://x.example/itm/13")]
+    for late, logged in ((False, [urls[0], urls[2]]), (False, [urls[0], urls[2]]), (True, [*urls, "seed"])):
+        if late:
+            good = _captures(spark, [(4, "search", 2, page(2))]).withColumn("url", F.lit(urls[1]))
+            good.write.mode("append").parquet(path)
+            found = sorted([*found, (2, "https://x.example/itm/12")])
+        crawl.crawl_search_pages(spark, work_dir, hits, log)
+        assert sorted((r.page_number, r.extracted_urls) for r in read_stored(spark, hits).collect()) == found
+        assert sorted(r.url for r in read_ledger(spark, log).collect()) == logged
+
+
 def test_pending_items_and_sellers_are_stored_and_logged_once(spark, work_dir):
     seller = "<html><body><div><span>Member since: </span><span>Mar 04, 2015</span></div></body></html>" + " " * 100
     caps = _captures(spark, [(1, "item", None, ITEM_PAGE), (2, "item", None, ITEM_PAGE), (3, "vendor", None, seller)])
