@@ -80,15 +80,18 @@ class ItemAutomaton:
             self.links[new] = self._split(state, self.moves[state][word], word)
         return new
 
-    def mark(self, item: str, words: list[bytes]) -> None:
-        """Note at the state of each of the item's windows that the item holds it."""
+    def mark(self, item: str | None, words: list[bytes]) -> None:
+        """Note at the state of each of the item's windows that the item holds it.
+
+        A window of an item without an id is noted too, only with no id.
+        """
         size = min(self.window, len(words))
         for end, (state, length) in enumerate(self.follow(words), 1):
             if size and end >= size:
                 while self.lengths[self.links[state]] >= size:
                     state = self.links[state]
                 known = self.items.setdefault(state, {}).setdefault(size, [])
-                if item not in known[-1:]:
+                if item is not None and item not in known[-1:]:
                     known.append(item)
 
     def finish(self) -> None:
@@ -140,7 +143,7 @@ class ItemAutomaton:
         return longest, spans, found
 
 
-def build_automaton(items: list[tuple[str, list[bytes]]], window: int = WINDOW) -> ItemAutomaton:
+def build_automaton(items: list[tuple[str | None, list[bytes]]], window: int = WINDOW) -> ItemAutomaton:
     automaton = ItemAutomaton(window)
     for _, words in items:
         automaton.add(words)
@@ -151,7 +154,7 @@ def build_automaton(items: list[tuple[str, list[bytes]]], window: int = WINDOW)
 
 
 def item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int,
-                block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+                block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     """Test items in blocks of bounded size; a longer item is cut into pieces that overlap
     by all but one word of a window, so that no window is lost."""
     block, size = [], 0
@@ -160,7 +163,7 @@ def item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int,
         words = words_of(content)
         for start in range(0, max(1, len(words) - window + 1), block_words):
             piece = words[start:start + block_words + window - 1]
-            if item is None or not piece:
+            if not piece:
                 continue
             if block and size + len(piece) > block_words:
                 yield block
@@ -207,7 +210,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     A word is hit if it lies in an occurrence of a window of a test item: ``window``
     consecutive words, or the whole item if that is shorter. Spans count words from 0, end
     exclusive. Items without words, NULL texts and an empty benchmark hit nothing; repeated
-    items count once. An input column named ``hits`` is replaced. The automaton of at most
+    items count once. An item whose id is NULL hits like any other, but is not among the ids. An input column named ``hits`` is replaced. The automaton of at most
     ``block_words`` item words is broadcast; a larger benchmark takes several passes over the
     documents, whose hits are merged.
     """
