@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.spans import find_spans, once
 
-# Characters before a match that are searched for context words.
+# Characters on each side of a match that are searched for context words.
 CONTEXT = 40
+# Texts are cut into blocks of this many characters, so that a context is read without passing
+# over the whole text. No context spans more than two blocks.
+BLOCK = 256
 CONTEXT_SCORE = 0.2
 
 
@@ -73,13 +76,26 @@ def confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def kind_spans(text: Column, kind: Kind) -> Column:
+def stretch(blocks: Column, start: Column, length: Column) -> Column:
+    """Up to ``CONTEXT`` characters of the text in ``blocks``, from ``start`` on."""
+    two = F.array_join(F.slice(blocks, F.floor(start / BLOCK).cast("int") + 1, F.lit(2)), "")
+    return F.substring(two, start % BLOCK + 1, length)
+
+
+def has_context(blocks: Column, span: Column, words: str) -> Column:
+    """Whether one of the words stands close before or after the span."""
+    before = F.greatest(span["start"] - CONTEXT, F.lit(0))
+    return (stretch(blocks, before, span["start"] - before).rlike(words)
+            | stretch(blocks, span["end"], F.lit(CONTEXT)).rlike(words))
+
+
+def kind_spans(text: Column, blocks: Column, kind: Kind) -> Column:
     """Confirmed matches of one kind as (start, end, kind, score)."""
     return F.transform(
         F.filter(find_spans(text, kind.pattern), lambda span: confirmed(kind.name, span["found"])),
         lambda span: F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.lit(kind.name).alias("kind"),
-            (F.lit(kind.score) + F.when(F.right(span["before"], F.lit(CONTEXT)).rlike(kind.context), CONTEXT_SCORE)
+            (F.lit(kind.score) + F.when(has_context(blocks, span, kind.context), CONTEXT_SCORE)
              .otherwise(0.0)).alias("score")))
 
 
@@ -88,9 +104,11 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Kinds: email, ip (parts up to 255), card (14 to 19 digits with a right check digit), phone
     (+ and 10 to 15 digits) and iban (right check number). The score is higher if a word that
-    goes with the kind stands within 40 characters before it. Matches of one kind do not overlap
+    goes with the kind stands within 40 characters before or after it. Matches of one kind do not overlap
     each other; a failed match is not tried again at another length. NULL and empty texts hold
     none. An input column named personal is replaced.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn("personal", F.concat(*[kind_spans(content, kind) for kind in KINDS]))
+    blocks = F.regexp_extract_all(content, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return docs.withColumn("personal", once(blocks, lambda parts: F.concat(
+        *[kind_spans(content, parts, kind) for kind in KINDS])))
