@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.centroids import clustered
 from marketlake.llm.decontamination import benchmark_hits
+from marketlake.llm.merkle import fold, merkle_proofs, row_digest, siblings_digest
 from marketlake.llm.near_duplicates import similarity_groups
 from marketlake.llm.ordinal import fit_toxicity, with_severity
 from marketlake.llm.packing import pack_sequences
@@ -22,6 +24,7 @@ from marketlake.llm.repetition import repetition_rules
 from marketlake.llm.rule_ensemble import fit_quality, with_quality
 from marketlake.llm.secret_scan import RULES, find_secrets
 from marketlake.llm.sharding import assign_shards
+from marketlake.llm.simhash import fingerprint_groups
 from marketlake.llm.spans import listed
 from marketlake.llm.storage import new_folder, use_small_batches
 from marketlake.llm.training_order import write_training_shards
@@ -136,3 +139,36 @@ def repetitive_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similarity_groups(document_texts(spark, root)).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_by_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near-equal ones it belongs to."""
+    found = fingerprint_groups(document_texts(spark, root))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def verified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Check a copy of the documents, half of which lost their line breaks, against the manifest.
+
+    The manifest is made from the documents as they are: a leaf per document, a tree per
+    source, one root. ``verified`` tells whether a copy still leads to that root.
+    """
+    docs = read_table(spark, root, "documents")
+    stripped = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(stripped, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", row_digest(*others, F.col("text")).alias("leaf"),
+                         row_digest(*others, copied).alias("copied_leaf"))
+    proof = F.col("proof")
+    return (merkle_proofs(leaves, "source", "doc_id", "leaf")
+            .select("doc_id", "leaf", proof["subroot"].alias("subroot"), proof["root"].alias("root"),
+                    siblings_digest(proof["steps"]).alias("proof_sha256"),
+                    fold(F.col("copied_leaf"), proof["steps"]).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding, its distance from the centroid, and how tight clusters are."""
+    return clustered(read_table(spark, root, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
