@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from marketlake.sources import writers
-from marketlake.sources.raw_exports import scan_raw_exports
+from marketlake.sources.raw_exports import scan_raw_exports, scan_search_hits
 from marketlake.streaming.new_urls import start_new_urls_stream
 
 SCOPE_DDL = "platform string, brand_slug string, snapshot_date date"
@@ -54,23 +54,57 @@ def test_ledger_appends_only_new_keys(spark, work_dir):
     assert stored == ["u1", "u1", "u2"]
 
 
+def export_file(work_dir, name, content):
+    path = os.path.join(work_dir, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as f:
+        f.write(content)
+    return name
+
+
 def test_raw_csv_round_trip_with_quotes_and_newlines(spark, work_dir):
-    folder = os.path.join(work_dir, "tessera", "raw", "ebay_com", "06-11-2023")
-    os.makedirs(folder)
     # Made-up export: a quoted comma, an escaped quote and a cell spanning lines.
-    with open(os.path.join(folder, "ebay_com-06-11-2023-tessera_products-000.csv"), "w") as f:
-        f.write('title,url\n"Bag, red",u1\n"Say ""hi""",u2\n"two\nlines",u3\n,u4\n')
-    with open(os.path.join(folder, "ebay_com-06-11-2023-tessera_products_vendors-000.csv"), "w") as f:
-        f.write("other\nz\n")
-    df = scan_raw_exports(spark, work_dir, ["ebay_com"], "products")
-    got = [tuple(r) for r in df.orderBy("line_no").collect()]
-    src = "tessera/raw/ebay_com/06-11-2023/ebay_com-06-11-2023-tessera_products-000.csv"
+    folder = "tessera/raw/ebay_com/06-11-2023/ebay_com-06-11-2023-tessera_"
+    src = export_file(work_dir, f"{folder}products-000.csv", b'title,url\n"Bag, red",u1\n"Say ""hi""",u2\n"two\nlines",u3\n,u4\n')
+    export_file(work_dir, f"{folder}products_vendors-000.csv", b"other\nz\n")
+    df = scan_raw_exports(spark, work_dir, ["title", "url"], ["ebay_com"], ["products"])
+    got = [tuple(r) for r in df.drop("kind").orderBy("line_no").collect()]
     assert got == [("ebay_com", "tessera", dt.date(2023, 11, 6), src, 2, "Bag, red", "u1"),
                    ("ebay_com", "tessera", dt.date(2023, 11, 6), src, 3, 'Say "hi"', "u2"),
                    ("ebay_com", "tessera", dt.date(2023, 11, 6), src, 4, "two\nlines", "u3"),
                    ("ebay_com", "tessera", dt.date(2023, 11, 6), src, 5, None, "u4")]
 
 
+def test_exports_are_read_by_header_name(spark, work_dir):
+    # Made-up exports: other column orders, a missing and a further column, only a header, a
+    # byte order mark, and a brand with blanks, a plus sign and the word that names an export.
+    folder = "a b+products/raw/{}/06-11-2023/{}-06-11-2023-a b+products_{}-00{}.csv"
+    files = [("ebay_com", "products", 0, b"title,url\nt1,u1\n"), ("ebay_com", "products", 1, b"url,title\nu2,t2\nu3,t3\n"),
+             ("ebay_fr", "vendors", 0, b"\xef\xbb\xbfurl,more\nu4,m4\n"), ("ebay_fr", "products_vendors", 0, b"title,url\n"),
+             ("vinted", "products_vendors", 0, b"more,x,title\nm5,x,\n")]
+    for platform, kind, number, content in files:
+        export_file(work_dir, folder.format(platform, platform, kind, number), content)
+    columns = ["url", "title", "more"]
+    got = scan_raw_exports(spark, work_dir, columns)
+    assert sorted((r.kind, r.line_no, r.url or "", r.title, r.more) for r in got.collect()) == [
+        ("products", 2, "u1", "t1", None), ("products", 2, "u2", "t2", None), ("products", 3, "u3", "t3", None),
+        ("products_vendors", 2, "", None, "m5"), ("vendors", 2, "u4", None, "m4")]
+    assert {r.source_file for r in got.where("url = 'u1'").collect()} == {folder.format("ebay_com", "ebay_com", "products", 0)}
+    assert {r.brand_slug for r in got.collect()} == {"a b+products"}
+    assert [r.url for r in scan_raw_exports(spark, work_dir, columns, kinds=["vendors"]).collect()] == ["u4"]
+
+
+def test_search_hits_are_chosen_by_file_name(spark, work_dir):
+    # Made-up hits of a brand called 'product', one with a Latin-1 byte, beside later exports.
+    header = b"page_number,extracted_title,extracted_urls,listing_date\n"
+    src = export_file(work_dir, "product/hits/ebay_fr/06-11-2023/product-000.csv", header + b'1," caf\xe9, noir",u1,\nx,b,u2,d\nx,b,u2,d\n')
+    for name in ("product-000_products.csv", "product-000_products_vendors.csv"):
+        export_file(work_dir, f"product/hits/ebay_fr/06-11-2023/{name}", header + b"9,later,x,y\n")
+    scope = ("ebay_fr", "product", dt.date(2023, 11, 6), src)
+    assert [tuple(r) for r in scan_search_hits(spark, work_dir).orderBy("position").collect()] == [
+        (*scope, 1, 1, " caf\ufffd, noir", "u1", None), (*scope, 2, None, "b", "u2", "d"), (*scope, 3, None, "b", "u2", "d")]
+
+
 def test_new_url_stream_survives_restarts(spark, work_dir):
     schema = f"{SCOPE_DDL}, url string, kind string"
     d = dt.date(2024, 1, 1)
