@@ -48,6 +48,20 @@ def _plain_decimal(t: Column) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t).try_cast(AMOUNT_TYPE)
 
 
+def plain_amount(c: Column | str) -> Column:
+    """A plain decimal number, rounded to two places; NULL for any other text."""
+    t = col(c)
+    return F.when(t.rlike(_PLAIN_DECIMAL), t).try_cast("decimal(38,10)").try_cast(AMOUNT_TYPE)
+
+
+def only_amount(c: Column | str) -> Column:
+    """The one number of a price text ('$1,234.50'), or 0 for 'free' in any letter case. NULL for
+    no number or several; here a space ends a number."""
+    numbers = F.regexp_extract_all(col(c), F.lit(r"[0-9]+(?:[.,][0-9]+)*"), 0)
+    return (F.when(F.lower(col(c)) == "free", F.lit(0).cast(AMOUNT_TYPE))
+            .when(F.size(numbers) == 1, number_value(F.get(numbers, F.lit(0))).try_cast(AMOUNT_TYPE)))
+
+
 def euro_comma_amount(c: Column | str) -> Column:
     """'1 234,56 €' style: drop '€' and (no-break) spaces, read ',' as the decimal point."""
     t = F.translate(col(c), "€ \u00a0\u202f", "")

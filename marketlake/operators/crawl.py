@@ -7,7 +7,7 @@ progress. All joins are equi-joins on the scope plus a URL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import SCOPE
@@ -109,3 +109,28 @@ def vendor_followups(sellers: DataFrame) -> DataFrame:
             .select("source_file", "line_no",
                     F.concat(host, F.lit(FEEDBACK_PATH), F.col("name"), F.lit(FEEDBACK_QUERY)).alias("feedback_url"),
                     F.concat("products_url", F.lit(INVENTORY_SUFFIX)).alias("inventory_url")))
+
+
+def crawl_status(captures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per scope and stage: captures, pages, usable and logged pages, and usable pages that the
+    ledger lacks.
+
+    Both tables become rows of one page list, so a single aggregate per page tells what each of
+    them knows of it, and a second one counts. A stage found in one table only has zeros for the
+    other. No body is shuffled.
+    """
+    def page(url: str, stage: str) -> Column:
+        return page_key_url(F.col(stage), F.col(url)).alias("page")
+
+    fetched = captures.select(*SCOPE, F.col("kind").alias("stage"), page("url", "kind"), F.lit(1).alias("captures"),
+                              is_usable(F.col("body")).alias("usable"), F.lit(False).alias("logged"),
+                              F.lit(None).cast("timestamp").alias("logged_at"))
+    logged = ledger.select(*SCOPE, "stage", page("url", "stage"), F.lit(0).alias("captures"), F.lit(False).alias("usable"),
+                           F.lit(True).alias("logged"), F.col("logged_at").cast("timestamp").alias("logged_at"))
+    pages = fetched.unionByName(logged).groupBy(*SCOPE, "stage", "page").agg(
+        F.sum("captures").alias("captures"), F.max("usable").alias("usable"), F.max("logged").alias("logged"),
+        F.max("logged_at").alias("logged_at"))
+    return pages.groupBy(*SCOPE, "stage").agg(
+        F.sum("captures").alias("captures"), F.count_if(F.col("captures") > 0).alias("pages"),
+        F.count_if("usable").alias("usable_pages"), F.count_if("logged").alias("logged_pages"),
+        F.count_if(F.col("usable") & ~F.col("logged")).alias("unlogged_pages"), F.max("logged_at").alias("last_logged_at"))

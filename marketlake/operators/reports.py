@@ -115,3 +115,16 @@ def approx_distinct(sellers: DataFrame, items: DataFrame) -> DataFrame:
     return (count(sellers, "seller", "sellers").join(count(items, "item", "items"), list(SCOPE), "full")
             .select(*SCOPE, F.coalesce("sellers", F.lit(0)).cast("bigint").alias("sellers"),
                     F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Every change of an item's price between the snapshots that show one.
+
+    ``prices`` has one row per platform, url and snapshot date with a readable price; dates
+    without one are passed over, however many. The window holds an item's snapshots only.
+    """
+    earlier = Window.partitionBy("platform", "url").orderBy("snapshot_date")
+    return (prices.select("platform", "url", "snapshot_date", "price", F.lag("snapshot_date").over(earlier).alias("previous_date"),
+                          F.lag("price").over(earlier).alias("previous_price"))
+            .where("price <> previous_price")
+            .withColumn("change", (F.col("price") - F.col("previous_price")).cast("decimal(18,2)")))

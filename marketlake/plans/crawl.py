@@ -54,6 +54,11 @@ def truncate_at_empty_page(spark: SparkSession, root: str) -> DataFrame:
     return pages.truncate_at_empty_page(captures(spark, root))
 
 
+def crawl_status_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """How far each crawl stage got per snapshot: fetched, usable and logged pages."""
+    return crawl.crawl_status(captures(spark, root), ledger(spark, root))
+
+
 def pending_search_pages(spark: SparkSession, root: str) -> DataFrame:
     return crawl.pending_search_pages(captures(spark, root), ledger(spark, root))
 
@@ -317,7 +322,30 @@ SELECT platform, brand_slug, snapshot_date, kind AS stage,
        CASE WHEN kind IN ('item', 'vendor') THEN split_part(url, '?', 1) ELSE url END AS url
 FROM page_captures WHERE ({_REASON_SQL}) IS NULL"""
 
+CRAWL_STATUS_BY_SNAPSHOT_SQL = """
+WITH c AS (SELECT platform, brand_slug, snapshot_date, kind AS stage,
+                  CASE WHEN kind IN ('item', 'vendor') THEN split_part(url, '?', 1) ELSE url END AS page,
+                  length(body) >= 100 AND NOT contains(body, 'Sign in for the best experience')
+                    AND NOT contains(body, 'The request could not be satisfied.') AND NOT contains(body, 'Robot Check') AS usable
+           FROM page_captures),
+l AS (SELECT platform, brand_slug, snapshot_date, stage, logged_at,
+             CASE WHEN stage IN ('item', 'vendor') THEN split_part(url, '?', 1) ELSE url END AS page FROM crawl_ledger),
+scopes AS (SELECT platform, brand_slug, snapshot_date, stage FROM c UNION SELECT platform, brand_slug, snapshot_date, stage FROM l),
+fetched AS (SELECT platform, brand_slug, snapshot_date, stage, count(*) AS captures, count(DISTINCT page) AS pages,
+                   count(DISTINCT page) FILTER (usable) AS usable_pages FROM c GROUP BY ALL),
+logged AS (SELECT platform, brand_slug, snapshot_date, stage, count(DISTINCT page) AS logged_pages,
+                  max(logged_at) AS last_logged_at FROM l GROUP BY ALL),
+missing AS (SELECT platform, brand_slug, snapshot_date, stage, count(DISTINCT page) AS unlogged_pages FROM c
+            ANTI JOIN l USING (platform, brand_slug, snapshot_date, stage, page) WHERE usable GROUP BY ALL)
+SELECT platform, brand_slug, snapshot_date, stage, coalesce(captures, 0) AS captures, coalesce(pages, 0) AS pages,
+       coalesce(usable_pages, 0) AS usable_pages, coalesce(logged_pages, 0) AS logged_pages,
+       coalesce(unlogged_pages, 0) AS unlogged_pages, last_logged_at
+FROM scopes LEFT JOIN fetched USING (platform, brand_slug, snapshot_date, stage)
+LEFT JOIN logged USING (platform, brand_slug, snapshot_date, stage)
+LEFT JOIN missing USING (platform, brand_slug, snapshot_date, stage)"""
+
 REFERENCE_SQL = {
+    "crawl_status_by_snapshot": CRAWL_STATUS_BY_SNAPSHOT_SQL,
     "crawl_ledger_entries": CRAWL_LEDGER_ENTRIES_SQL,
     "flag_blocked_pages": FLAG_BLOCKED_PAGES_SQL,
     "select_page_capture": SELECT_PAGE_CAPTURE_SQL,

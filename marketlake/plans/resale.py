@@ -10,10 +10,11 @@ from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions import categories
 from marketlake.functions.dates import iso_wall_clock, slash_month_day_short_year
 from marketlake.functions.literals import last_wins_map, lookup_last, parse_object, with_staged
-from marketlake.functions.money import AMOUNT_TYPE, parse_price
+from marketlake.functions.money import AMOUNT_TYPE, only_amount, parse_price, plain_amount
 from marketlake.functions.text import (col, cut_query, digits_as_long, last_match, nth, split_pipes,
                                        strip_ws)
 from marketlake.operators.dedup import keep_first, keep_last
+from marketlake.operators.reports import price_changes
 from marketlake.sources.tables import rows_of
 
 VINTED, MERCARI, POSHMARK, LEBONCOIN = "vinted_v1_fr", "mercari_com", "poshmark_com", "leboncoin_fr"
@@ -144,30 +145,34 @@ def split_shipping_terms(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*FILE_ORDER, shipping_terms("_shipping").alias("s")).select(*FILE_ORDER, "s.*")
 
 
-# Identity columns a Leboncoin listing export may carry about its vendor.
-VENDOR_IDENTITY = [("vendor_name", "name"), ("vendor_type", "type"), ("vendor_siren", "siren")]
+def price_changes_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an item's asking price, over all brands that list it."""
+    rows = resale_listings(spark, root)
+    price = F.when(F.col("platform") == MERCARI, only_amount("price")).otherwise(plain_amount("price"))
+    readable = rows.select("platform", "url", "snapshot_date", *FILE_ORDER, price.alias("price")).where("price is not null")
+    return price_changes(keep_last(readable, ["platform", "url", "snapshot_date"]))
 
 
-def enrich_vendors(vendors: DataFrame, listings: DataFrame) -> DataFrame:
-    """Fill vendor name, type and SIREN from the distinct vendor tuples of listings.
-
-    ``vendors`` holds the scope and ``vendor_ref``; each keeps its own profile URL even
-    when no listing names it.
-    """
-    present = set(listings.columns)
-    identity = [(F.col(src) if src in present else F.lit(None).cast("string")).alias(dst)
-                for src, dst in VENDOR_IDENTITY]
-    tuples = listings.select(*SCOPE, "vendor_ref", *identity).where(F.col("vendor_ref").isNotNull()).distinct()
-    return (vendors.join(tuples, [*SCOPE, "vendor_ref"], "left")
-            .withColumn("url", F.concat(F.lit(LEBONCOIN_PROFILE_PREFIX), F.col("vendor_ref"))))
+def with_identity(vendors: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the name, type and SIREN of each vendor (scope and ``vendor_ref``) as its last
+    listing in the scope shows them; NULL if no listing there names the vendor."""
+    shown = keep_last(listings.where("vendor_id is not null").select(
+        *SCOPE, *FILE_ORDER, F.col("vendor_id").alias("vendor_ref"), F.col("vendor_name").alias("name"),
+        F.col("vendor_type").alias("type"), F.col("vendor_siren").alias("siren")), [*SCOPE, "vendor_ref"])
+    return vendors.join(shown.drop(*FILE_ORDER), [*SCOPE, "vendor_ref"], "left")
 
 
 def enrich_vendors_from_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Leboncoin vendors, one per distinct vendor reference, with identity from listings."""
-    listings = resale_listings(spark, root, LEBONCOIN)
-    vendors = (listings.where(F.col("vendor_ref").isNotNull()).groupBy(*SCOPE, "vendor_ref")
-               .agg(F.count(F.lit(1)).alias("listings")))
-    return enrich_vendors(vendors, listings).select(*SCOPE, "vendor_ref", "url", "name", "type", "siren", "listings")
+    """Leboncoin vendor profiles with the identity that only the listing export has.
+
+    One row per profile: the vendor's last line in its scope.
+    """
+    profiles = keep_last(rows_of(spark, root, "resale_vendors", LEBONCOIN), [*SCOPE, "vendor_ref"])
+    vendors = profiles.select(
+        *SCOPE, *FILE_ORDER, "vendor_ref", F.concat(F.lit(LEBONCOIN_PROFILE_PREFIX), "vendor_ref").alias("url"),
+        strip_ws("rating").try_cast("double").alias("rating"), digits_as_long("rating_count").alias("rating_count"), "reply_time")
+    found = with_identity(vendors, rows_of(spark, root, "listing_vendors", LEBONCOIN))
+    return found.select(*SCOPE, *FILE_ORDER, "vendor_ref", "url", "name", "type", "siren", "rating", "rating_count", "reply_time")
 
 
 def vinted_listings(df: DataFrame) -> DataFrame:
@@ -352,14 +357,38 @@ WITH t AS (SELECT source_file, line_no,
            FROM resale_listings)
 SELECT source_file, line_no, ts AS date_posted, ts::DATE AS posted_date FROM t"""
 
-# The listing table carries no vendor name, type or SIREN, so the identity stays NULL.
 ENRICH_VENDORS_FROM_LISTINGS_SQL = """
-SELECT platform, brand_slug, snapshot_date, vendor_ref, 'https://www.leboncoin.fr/profil/' || vendor_ref AS url,
-       NULL::VARCHAR AS name, NULL::VARCHAR AS type, NULL::VARCHAR AS siren, count(*) AS listings
-FROM resale_listings WHERE platform = 'leboncoin_fr' AND vendor_ref IS NOT NULL
-GROUP BY platform, brand_slug, snapshot_date, vendor_ref"""
+WITH v AS (SELECT * FROM resale_vendors WHERE platform = 'leboncoin_fr'
+           QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, vendor_ref
+                                      ORDER BY source_file DESC, line_no DESC) = 1),
+i AS (SELECT platform, brand_slug, snapshot_date, vendor_id AS vendor_ref, vendor_name, vendor_type, vendor_siren
+      FROM listing_vendors WHERE vendor_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY platform, brand_slug, snapshot_date, vendor_id
+                                 ORDER BY source_file DESC, line_no DESC) = 1)
+SELECT platform, brand_slug, snapshot_date, source_file, line_no, vendor_ref,
+       'https://www.leboncoin.fr/profil/' || vendor_ref AS url, vendor_name AS name, vendor_type AS type, vendor_siren AS siren,
+       TRY_CAST(rating AS DOUBLE) AS rating, TRY_CAST(regexp_replace(rating_count, '[^0-9]', '', 'g') AS BIGINT) AS rating_count,
+       reply_time
+FROM v LEFT JOIN i USING (platform, brand_slug, snapshot_date, vendor_ref)"""
+
+PRICE_CHANGES_BETWEEN_SNAPSHOTS_SQL = r"""
+WITH r AS (SELECT *, regexp_extract_all(price, '[0-9]+(?:[.,][0-9]+)*') AS numbers FROM resale_listings),
+p AS (SELECT platform, url, snapshot_date, source_file, line_no,
+             CASE WHEN platform <> 'mercari_com' THEN
+                    CASE WHEN regexp_matches(price, '^[0-9]+(\.[0-9]+)?$') THEN round(price::DECIMAL(38,10), 2)::DECIMAL(18,2) END
+                  WHEN lower(price) = 'free' THEN 0
+                  WHEN len(numbers) = 1 THEN
+                    (regexp_replace(regexp_replace(numbers[1], '[.,][0-9]{1,2}$', ''), '[.,]', '', 'g')
+                     || replace(regexp_extract(numbers[1], '[.,][0-9]{1,2}$'), ',', '.'))::DECIMAL(18,2) END AS price
+      FROM r),
+d AS (SELECT * FROM p WHERE price IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY platform, url, snapshot_date ORDER BY source_file DESC, line_no DESC) = 1)
+SELECT platform, url, snapshot_date, price, lag(snapshot_date) OVER w AS previous_date, lag(price) OVER w AS previous_price,
+       price - lag(price) OVER w AS change
+FROM d WINDOW w AS (PARTITION BY platform, url ORDER BY snapshot_date) QUALIFY price <> previous_price"""
 
 REFERENCE_SQL = {
+    "price_changes_between_snapshots": PRICE_CHANGES_BETWEEN_SNAPSHOTS_SQL,
     "enrich_vendors_from_listings": ENRICH_VENDORS_FROM_LISTINGS_SQL,
     "categorize_from_slash_path": CATEGORIZE_FROM_SLASH_PATH_SQL,
     "categorize_from_columns": CATEGORIZE_FROM_COLUMNS_SQL,

@@ -7,9 +7,9 @@ their names.
 
 from __future__ import annotations
 
-from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, resale_vendors, shared, shops
+from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, resale_vendors, shared, shops, vinted
 
-_MODULES = (ebay_listings, ebay_sellers, catalog, shops, resale, resale_vendors, shared, crawl)
+_MODULES = (ebay_listings, ebay_sellers, catalog, shops, resale, resale_vendors, shared, crawl, vinted)
 
 
 def reference_sql() -> dict[str, str]:

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["seed_urls", "page_captures", "search_hits", "raw_listings", "raw_sellers", "catalog_products",
-          "catalog_offers", "shop_profiles", "resale_listings", "crawl_ledger", "resale_vendors", "vinted_search"]
+          "catalog_offers", "shop_profiles", "resale_listings", "crawl_ledger", "resale_vendors", "vinted_search",
+          "vinted_listings", "listing_vendors"]
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, resale_vendors, shared, shops
+from marketlake.plans import catalog, crawl, ebay_listings, ebay_sellers, resale, resale_vendors, shared, shops, vinted
 from tests.compare import diff, duck_connection
 
-MODULES = [ebay_listings, ebay_sellers, catalog, shops, resale, resale_vendors, shared, crawl]
+MODULES = [ebay_listings, ebay_sellers, catalog, shops, resale, resale_vendors, shared, crawl, vinted]
 CASES = [(m, name) for m in MODULES for name in m.REFERENCE_SQL]
 
 
