@@ -22,7 +22,8 @@ from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from marketlake.llm.components import connected_groups
-from marketlake.llm.storage import store
+from marketlake.llm.hot_keys import join_groups
+from marketlake.llm.storage import drop_stored, store
 from marketlake.llm.words import mix, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -31,7 +32,7 @@ PERCENT = 80
 # same links; it only shortens posting lists.
 FREQUENT_SHINGLES = 1 << 17
 # A map task reports a shingle as frequent from this many texts on.
-FREQUENT_IN_TASK = 4
+FREQUENT_IN_TASK = 2
 COUNT_BUFFER = 2_000_000
 SKETCH_WORDS = 8
 BITS = [f"bits{k}" for k in range(SKETCH_WORDS)]
@@ -152,11 +153,18 @@ def profile_texts(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def posting_lists(profiles: DataFrame) -> DataFrame:
-    """(shingle, node) for prefix shingles that several nodes share, with each node's figures."""
+    """(shingle, node) for prefix shingles that several nodes share, with each node's figures.
+
+    A passage gives many shingles with the same nodes; one of them stands for all, as the others
+    would only give the same pairs again.
+    """
     entries = profiles.select("node", F.explode("prefix").alias("shingle"))
     by_node = Window.partitionBy("shingle").orderBy("node")
     shared = (entries.withColumn("before", F.lag("node").over(by_node)).withColumn("after", F.lead("node").over(by_node))
               .where("before <> node or after <> node").select("shingle", "node").distinct())
+    members = F.count("*").alias("n"), F.bit_xor("node").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("hashes")
+    first = shared.groupBy("shingle").agg(*members).groupBy("n", "nodes", "hashes").agg(F.min("shingle").alias("shingle"))
+    shared = shared.join(first, "shingle", "left_semi")
     figures = ["n_shingles", "n_rare"]
     nodes = profiles.where("prefix is not null").groupBy("node").agg(*[F.first(name).alias(name) for name in figures])
     return shared.join(nodes, "node")
@@ -267,10 +275,12 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, size: i
         return F.slice(name, F.size(name) - length(name) + 1, length(name))
 
     common = F.size(F.array_intersect("left", "right"))
-    return (both.where(F.arrays_overlap(first("left"), first("right")))
-            .where(F.arrays_overlap(last("left"), last("right")))
-            .where((100 + percent) * common >= percent * (F.size("left") + F.size("right")))
-            .select("a", "b").checkpoint())
+    links = (both.where(F.arrays_overlap(first("left"), first("right")))
+             .where(F.arrays_overlap(last("left"), last("right")))
+             .where((100 + percent) * common >= percent * (F.size("left") + F.size("right")))
+             .select("a", "b").checkpoint())
+    drop_stored(sets)
+    return links
 
 
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -293,10 +303,11 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     links = linked_pairs(hub_pairs(postings, hubs, percent), docs, profiles, size, percent)
     rest = remaining_pairs(postings, hubs, connected_groups(links), profiles, percent)
     links = links.union(linked_pairs(rest, docs, profiles, size, percent))
+    drop_stored(postings)
 
-    nodes = (profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    nodes = (profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
              .join(connected_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node")))
     names = nodes.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = nodes.join(names, "group").select("node", "component_id", "group")
-    return (profiles.select("doc_id", "text_key", "node", "n_shingles").join(named, "node", "left")
+    named = nodes.join(names, "group").select("node", "n_rows", "component_id", "group")
+    return (join_groups(profiles.select("doc_id", "text_key", "node", "n_shingles"), named, "node")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import shared_dir
 
 TEXTS_IN_BATCH = 1000
+# Where each stored table lies, as long as the job holds on to it.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -43,4 +46,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def drop_stored(*tables: DataFrame) -> None:
+    """Remove the folders of tables that ``store`` returned, once no later step reads them."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
