@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows of links in one file of a round. Few links in few files keep a round short.
+ROWS_IN_FILE = 1_000_000
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -30,7 +34,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         small = _to_smallest(large)
         edges = (large.join(small, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .union(small.select("a", F.col("least").alias("b"))).distinct().checkpoint())
+                 .union(small.select("a", F.col("least").alias("b"))).distinct().coalesce(1 + now[0] // ROWS_IN_FILE).checkpoint())
         before, now = now, _fingerprint(edges)
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("group"))
             .union(edges.select(F.col("b").alias("node"), F.col("b").alias("group"))).distinct())

@@ -301,8 +301,9 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     figures = ["n_rare", "node", "n_shingles"]
     hubs = (postings.groupBy("shingle").agg(F.min(F.struct(*figures)).alias("hub")).select("shingle", "hub.*"))
     links = linked_pairs(hub_pairs(postings, hubs, percent), docs, profiles, size, percent)
-    rest = remaining_pairs(postings, hubs, connected_groups(links), profiles, percent)
-    links = links.union(linked_pairs(rest, docs, profiles, size, percent))
+    groups = connected_groups(links)
+    rest = remaining_pairs(postings, hubs, groups, profiles, percent)
+    links = groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(linked_pairs(rest, docs, profiles, size, percent))
     drop_stored(postings)
 
     nodes = (profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
