@@ -74,10 +74,19 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
         if held:
             yield frequent()
 
-    top = (docs.select(F.col(text).cast("binary")).mapInArrow(count, "shingle long, texts long")
-           .groupBy("shingle").agg(F.sum("texts").alias("texts"))
-           .orderBy(F.desc("texts"), "shingle").limit(FREQUENT_SHINGLES).collect())
-    return np.array([row.shingle for row in reversed(top)], np.int64).view(np.uint64)
+    counts = store(docs.select(F.col(text).cast("binary")).mapInArrow(count, "shingle long, texts long")
+                   .groupBy("shingle").agg(F.sum("texts").alias("texts")), "shingle-counts")
+    # Take whole levels of frequency from the top, and of the last one the share that still fits.
+    room, least, share = FREQUENT_SHINGLES, 0, 1.0
+    for level in counts.groupBy("texts").agg(F.count("*").alias("n")).orderBy(F.desc("texts")).collect():
+        if level.n > room:
+            least, share = level.texts, room / level.n
+            break
+        room -= level.n
+    chosen = (F.col("texts") > least) | ((F.col("texts") == least) & (F.pmod("shingle", F.lit(1 << 20)) < int(share * (1 << 20))))
+    top = counts.where(chosen).toArrow().sort_by([("texts", "ascending"), ("shingle", "descending")])
+    drop_stored(counts)
+    return top["shingle"].to_numpy().view(np.uint64)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:

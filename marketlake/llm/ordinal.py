@@ -118,13 +118,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                  toxic: str = "toxic", rows: int = SAMPLE_ROWS) -> OrdinalModel:
     """Fit on at most ``rows`` labelled documents, chosen by the hash of their id.
 
-    Labels without an id or a value are left out; of repeated ones the higher counts.
+    Labels without an id or a value are left out; of repeated ones the higher counts. Of several
+    texts under one id, that with the smallest hash counts.
     """
     sample = (labels.where(F.col(doc_id).isNotNull() & F.col(toxic).isNotNull())
               .groupBy(F.col(doc_id).alias("labelled")).agg(F.max(toxic).alias("toxic"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(rows))
     found = (docs.select(F.col(doc_id).alias("labelled"), F.col(text).cast("binary").alias("text"))
-             .join(F.broadcast(sample), "labelled").dropDuplicates(["labelled"])
+             .join(F.broadcast(sample), "labelled").groupBy("labelled", "toxic")
+             .agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text"))["text"].alias("text"))
              .select("toxic", features_of("text").alias("features")).toArrow())
     texts = [features.values.to_numpy() for features in found["features"]]
     grades = severity_grades(texts, np.array(found["toxic"], np.int64))

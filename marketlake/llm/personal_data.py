@@ -33,7 +33,7 @@ class Kind:
 KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.8,
          r"(?i)mail|contact|write"),
-    Kind("ip", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", 0.6, r"(?i)\bip\b|address|host|server"),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, r"(?i)\bip\b|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, r"(?i)card|visa|credit|carte|tarjeta|karte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, r"(?i)phone|call|mobile|tel|fax"),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", 0.7, r"(?i)iban|bank|account|konto|compte|cuenta"),

@@ -153,13 +153,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
                 quality: str = "quality", rows: int = SAMPLE_ROWS) -> RuleModel:
     """Fit on at most ``rows`` labelled documents, chosen by the hash of their id.
 
-    Labels without an id or a value are left out; of repeated ones the higher counts.
+    Labels without an id or a value are left out; of repeated ones the higher counts. Of several
+    texts under one id, that with the smallest hash counts.
     """
     sample = (labels.where(F.col(doc_id).isNotNull() & F.col(quality).isNotNull())
               .groupBy(F.col(doc_id).alias("labelled")).agg(F.max(quality).alias("quality"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(rows))
     found = (docs.select(F.col(doc_id).alias("labelled"), F.col(text).cast("binary").alias("text"))
-             .join(F.broadcast(sample), "labelled").dropDuplicates(["labelled"])
+             .join(F.broadcast(sample), "labelled").groupBy("labelled", "quality")
+             .agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text"))["text"].alias("text"))
              .select("labelled", "quality", text_statistics("text").alias("found"))
              .select("labelled", "quality", "found.*").orderBy("labelled").toPandas())
     return fit_rules(found[STATISTICS].to_numpy(float), found["quality"].to_numpy(float))

@@ -130,8 +130,10 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES)
     texts hold none. Repeated rows are each searched. An input column named secrets is replaced.
     """
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    # Maps have no hash; rows that are equal but for them share a key, which does no harm.
+    hashed = [F.col(f"`{field.name}`") for field in docs.schema if "map<" not in field.dataType.simpleString()]
     texts = docs.select(row.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                        F.xxhash64(row).alias("key"))
+                        F.xxhash64(*hashed).alias("key"))
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
     candidates = rule_candidates(trigram_postings(texts.select("key", "text"), indexed), indexed)
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from tokenizers import Tokenizer
 
 from marketlake.llm.storage import new_folder
 from marketlake.llm.tokens import encoder
@@ -23,6 +24,8 @@ from marketlake.llm.words import mix
 LENGTH = 2048
 END_ID = 1
 SHARD_SEQUENCES = 16_384
+# Sequences in one file of a shard (16 MB): a reader that starts late skips the files before.
+FILE_SEQUENCES = 4096
 ROUNDS = 4
 SEQUENCES_IN_BATCH = 1000
 
@@ -88,14 +91,17 @@ def fixed_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str
 def write_training_shards(docs: DataFrame, tokenizer_file: str, path: str, key: int, doc_id: str = "doc_id",
                           text: str = "text", length: int = LENGTH, end_id: int = END_ID,
                           shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Write all texts to ``path/shard=k`` in the order of ``key``; returns one row per sequence.
+    """Write all texts to ``path/shard=k/first=n`` in the order of ``key``; returns one row per sequence.
 
+    A file holds up to ``FILE_SEQUENCES`` records, the first of them is record n of its shard.
     Columns: slot, shard, record (its place in the shard), doc_ids (documents with tokens in
     it, in order), n_tokens (without padding) and ids_crc32. A record is ``length``
     little-endian 16-bit ids and a newline that guards its end: ``2 * length + 1`` bytes.
     NULL and empty texts are ``end_id`` alone; repeated rows are written each; an empty table
-    writes no shard. Token ids must be below 65,536. Other columns are ignored.
+    writes no shard. A vocabulary of over 65,536 ids is refused. Other columns are ignored.
     """
+    if Tokenizer.from_file(tokenizer_file).get_vocab_size() > 1 << 16:
+        raise ValueError("token ids do not fit 16 bits")
     spark = docs.sparkSession
     folder = new_folder(spark, "token-sequences")
     (fixed_sequences(docs, tokenizer_file, doc_id, text, length, end_id)
@@ -113,17 +119,29 @@ def write_training_shards(docs: DataFrame, tokenizer_file: str, path: str, key:
     placed = (sequences.join(F.broadcast(starts), "task")  # one row for each task of the first pass
               .withColumn("slot", slot_of(F.col("first") + F.col("number")))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
-    (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-     .repartitionByRange("shard").sortWithinPartitions("shard", "slot").select("shard", "value")
-     .write.partitionBy("shard").text(path))
+    record = F.col("slot") % shard_sequences
+    (placed.select("shard", (record - record % FILE_SEQUENCES).alias("first"), "slot", F.col("tokens").cast("string").alias("value"))
+     .repartitionByRange("shard", "first").sortWithinPartitions("shard", "first", "slot").select("shard", "first", "value")
+     .write.partitionBy("shard", "first").text(path))
     return placed.select("slot", "shard", (F.col("slot") % shard_sequences).alias("record"), "doc_ids", "n_tokens",
                          F.crc32("tokens").alias("ids_crc32"))
 
 
 def read_shard(spark: SparkSession, path: str, shard: int, first_record: int = 0, length: int = LENGTH) -> DataFrame:
-    """The sequences of a shard from a record on: record and ids, read by position."""
+    """The sequences of a shard from a record on: record and ids. Files that end before it are not read."""
     width = 2 * length + 1
-    records = spark.sparkContext.binaryRecords(f"{path}/shard={shard}", width).zipWithIndex()
-    return (records.filter(lambda found: found[1] >= first_record)
-            .map(lambda found: (found[1], np.frombuffer(found[0][:-1], "<u2").tolist()))
-            .toDF("record long, ids array<int>"))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                records = np.frombuffer(content.as_py(), np.uint8).reshape(-1, width)
+                for start in range(max(0, first_record - first), len(records), SEQUENCES_IN_BATCH):
+                    some = records[start:start + SEQUENCES_IN_BATCH, :-1]
+                    ids = pa.array(np.ascontiguousarray(some).view("<u2").ravel().astype(np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(first + start + np.arange(len(some))), pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, ids)],
+                        ["record", "ids"])
+
+    return (spark.read.format("binaryFile").option("basePath", path).load(f"{path}/shard={shard}")
+            .where(F.col("first") > first_record - FILE_SEQUENCES).select(F.col("first").cast("long"), "content")
+            .mapInArrow(decode, "record long, ids array<int>"))
