@@ -21,11 +21,16 @@ from marketlake.llm.storage import store, use_small_batches
 from marketlake.sources.tables import read_table
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one struct beside its text, so that no stage meets its other columns."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity is below the toxic grade."""
     use_small_batches(spark)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return with_severity(docs, model).where(F.col("severity") < jobs.TOXIC_SEVERITY).select(docs.columns)
+    return with_severity(whole_rows(docs), model).where(F.col("severity") < jobs.TOXIC_SEVERITY).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +43,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = similarity_groups(docs)
     first = (groups.where("n_shingles > 0").groupBy("group")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")).select("first.*"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = whole_rows(docs).select("row", "text", F.col("row.doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"))
     wordless = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True))
     worded = keyed.where(~wordless)
     chosen = worded.join(first.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")),
                          F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "text_key"]).union(keyed.where(wordless)).select(docs.columns)
+    return chosen.dropDuplicates(["doc_id", "text_key"]).union(keyed.where(wordless)).select("row.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every secret replaced by a mark."""
-    masked = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return with_length(masked.select(docs.columns))
+    found = find_secrets(whole_rows(docs))
+    masked = F.col("row").withField("text", redact(F.col("text"), F.col("secrets")))
+    return with_length(found.select(masked.alias("row")).select("row.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
