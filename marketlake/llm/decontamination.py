@@ -7,7 +7,6 @@ by word; the longest match that ends at each word tells whether a window of an i
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -15,11 +14,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Lower-cases A-Z and turns every other ASCII character but letters and digits into a blank.
 NORMALISED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                    for c in range(256))
+# The same for expressions over texts in their own letter case.
+NO_WORD = r"[\x00-/:-@\[-`{-\x7F]"
+WORD = r"[^\x00-/:-@\[-`{-\x7F]"
 WINDOW = 10
 # Words of test items in one automaton (about 100 MB in each Python worker).
 BLOCK_WORDS = 200_000
@@ -225,20 +226,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     return docs
 
 
-def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+def without_spans(text: Column, spans: Column) -> Column:
     """The text without the characters from the first to the last word of each span."""
-    edges = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(NORMALISED))]
-    kept, at = [], 0
-    for start, end in spans:
-        kept.append(text[at:edges[start][0]])
-        at = edges[end - 1][1]
-    return b"".join([*kept, text[at:]])
+    before, words = (F.regexp_extract_all(text, F.lit(rf"\G({NO_WORD}*+)({WORD}++)"), F.lit(group)) for group in (1, 2))
 
+    def kept(word: Column, k: Column) -> Column:
+        hit = F.exists(spans, lambda span: (span["start"] <= k) & (k < span["end"]))
+        within = F.exists(spans, lambda span: (span["start"] < k) & (k < span["end"]))
+        return F.concat(F.when(within, "").otherwise(F.get(before, k)), F.when(hit, "").otherwise(word))
 
-@F.arrow_udf(T.StringType())
-def without_spans(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    return pa.array([cut_words(text.as_py(), [(s["start"], s["end"]) for s in found.as_py()["spans"]]).decode()
-                     if text.is_valid else None for text, found in zip(texts, hits)], pa.string())
+    return F.concat(F.array_join(F.transform(words, kept), ""), F.regexp_extract(text, rf"(?:^|(?<={WORD})){NO_WORD}*+\z", 0))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -251,7 +248,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """
     found = benchmark_hits(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), benchmark, **options)
     hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    clean = (F.when(F.size("hits.spans") > 0, without_spans(F.col("text").cast("binary"), F.col("hits")))
+    clean = (F.when(F.size("hits.spans") > 0, without_spans(F.col("text"), F.col("hits.spans")))
              .otherwise(F.col("text")))
     return (found.where(hit <= max_coverage * F.col("hits.n_words"))
             .select(F.col("row").withField(text, clean).alias("row")).select("row.*"))
