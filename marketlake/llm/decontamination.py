@@ -218,7 +218,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     context = docs.sparkSession.sparkContext
     before = None
     for block in item_blocks(benchmark, item_id, item_text, window, block_words):
-        find = hit_finder(context.broadcast(build_automaton(block, window)))
+        # Not deterministic to the optimizer: a filter on the hits would search each text again.
+        find = hit_finder(context.broadcast(build_automaton(block, window))).asNondeterministic()
         if before is not None:
             docs = docs.checkpoint()
         before = F.col("hits") if before is not None else F.lit(None).cast(HITS_TYPE)
@@ -230,12 +231,13 @@ def without_spans(text: Column, spans: Column) -> Column:
     """The text without the characters from the first to the last word of each span."""
     before, words = (F.regexp_extract_all(text, F.lit(rf"\G({NO_WORD}*+)({WORD}++)"), F.lit(group)) for group in (1, 2))
 
-    def kept(word: Column, k: Column) -> Column:
+    def kept(part: Column, k: Column) -> Column:
         hit = F.exists(spans, lambda span: (span["start"] <= k) & (k < span["end"]))
         within = F.exists(spans, lambda span: (span["start"] < k) & (k < span["end"]))
-        return F.concat(F.when(within, "").otherwise(F.get(before, k)), F.when(hit, "").otherwise(word))
+        return F.concat(F.when(within, "").otherwise(part["before"]), F.when(hit, "").otherwise(part["word"]))
 
-    return F.concat(F.array_join(F.transform(words, kept), ""), F.regexp_extract(text, rf"(?:^|(?<={WORD})){NO_WORD}*+\z", 0))
+    parts = F.arrays_zip(before.alias("before"), words.alias("word"))
+    return F.concat(F.array_join(F.transform(parts, kept), ""), F.regexp_extract(text, rf"(?:^|(?<={WORD})){NO_WORD}*+\z", 0))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text",
