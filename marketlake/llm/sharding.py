@@ -13,17 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-SLOTS = 8192
+from marketlake.llm.storage import store
 
+SLOTS = 8192
 
-def with_slots(records: DataFrame, key: list[str], slots: int = SLOTS) -> DataFrame:
-    """Add the virtual slot of each record: a hash of its key columns (NULLs included)."""
-    return records.withColumn("virtual_slot", F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int"))
 
+def with_slots(records: DataFrame, key: list[str], size: str, slots: int = SLOTS) -> DataFrame:
+    """Each record as the struct ``row``, with its size, key hash, copy number and virtual slot.
 
-def slot_totals(records: DataFrame, size: str) -> DataFrame:
+    The slot is a hash of the key columns (NULLs included). Further records with the same key are
+    its copies 1, 2, ... and hash their number too, so they spread over the slots. Copies are
+    counted task by task, so that no task takes all records of a key. The records are stored
+    first: their task and place in it stay the same however often they are read.
+    """
+    rows = store(records.select(F.struct("*").alias("row"), F.col(size).alias("size"), F.xxhash64(*key).alias("key"),
+                                F.monotonically_increasing_id().alias("id")), "shard-records")
+    rows = rows.withColumn("task", F.shiftright("id", 33))
+    earlier_tasks = Window.partitionBy("key").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("key", "task").agg(F.count("*").alias("n"))
+               .select("key", "task", F.coalesce(F.sum("n").over(earlier_tasks), F.lit(0)).alias("earlier")))
+    in_task = F.row_number().over(Window.partitionBy("key", "task").orderBy("id"))
+    spread = F.when(F.col("copy") == 0, F.col("key")).otherwise(F.xxhash64("key", "copy"))
+    return (rows.join(earlier, ["key", "task"]).select("row", "size", "key", (F.col("earlier") + in_task - 1).alias("copy"))
+            .withColumn("virtual_slot", F.pmod(spread, F.lit(slots)).cast("int")))
+
+
+def slot_totals(records: DataFrame) -> DataFrame:
     """Rows and bytes of each slot that has records: at most as many rows as there are slots."""
-    return records.groupBy("virtual_slot").agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+    return records.groupBy("virtual_slot").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
 
 
 def balanced_map(totals: dict[int, int], shards: int, current: dict[int, int] | None = None,
@@ -79,14 +96,15 @@ def assign_shards(records: DataFrame, key: list[str], size: str, shards: int, ma
     """Add ``virtual_slot``, ``shard`` and ``position`` (gapless from 0 in each shard) to records.
 
     A new ``map_path`` gets version 1 of its map. With ``rebalance``, the newest version there is
-    edited for the records given, and saved as the next version if a slot moved. Equal records share a
-    slot and so a shard. An empty table gets an empty result and a map all the same. Records
+    edited for the records given, and saved as the next version if a slot moved. Records with equal
+    keys spread over the slots like any others. An empty table gets an empty result and a map all the same. Records
     are numbered slot by slot, so no task sorts a whole shard. Input columns named virtual_slot,
     shard or position are replaced.
     """
     spark = records.sparkSession
-    records = with_slots(records, key, slots)
-    found = {row.virtual_slot: row for row in slot_totals(records, size).collect()}
+    kept = [F.col("row")[name].alias(name) for name in records.columns if name not in ("virtual_slot", "shard", "position")]
+    placed = with_slots(records, key, size, slots)
+    found = {row.virtual_slot: row for row in slot_totals(placed).collect()}
     totals = {slot: row.bytes or 0 for slot, row in found.items()}
     version, current = 0, None
     if rebalance:
@@ -100,10 +118,9 @@ def assign_shards(records: DataFrame, key: list[str], size: str, shards: int, ma
         rows.append((slot, chosen[slot], before[chosen[slot]]))
         before[chosen[slot]] += found[slot].rows
     starts = spark.createDataFrame(rows, "virtual_slot int, shard int, first_position long")
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*key))
-    return (records.drop("shard", "position").withColumn("position", in_slot - 1)
-            .join(F.broadcast(starts), "virtual_slot")
-            .withColumn("position", F.col("position") + F.col("first_position")).drop("first_position"))
+    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", "copy"))
+    return (placed.withColumn("in_slot", in_slot - 1).join(F.broadcast(starts), "virtual_slot")
+            .select(*kept, "virtual_slot", "shard", (F.col("in_slot") + F.col("first_position")).alias("position")))
 
 
 def write_shards(records: DataFrame, path: str) -> None:
