@@ -128,3 +128,17 @@ def price_changes(prices: DataFrame) -> DataFrame:
                           F.lag("price").over(earlier).alias("previous_price"))
             .where("price <> previous_price")
             .withColumn("change", (F.col("price") - F.col("previous_price")).cast("decimal(18,2)")))
+
+
+def names_on_several_marketplaces(lines: DataFrame) -> DataFrame:
+    """User names found on two marketplaces or more, with their distinct listings and brands.
+
+    ``lines``: user_name, marketplace, url, brand_slug, snapshot_date. Distinct values are
+    counted in two steps, first per value, so a name with very many lines fills no single task.
+    """
+    return (lines.where("user_name <> ''").groupBy("user_name")
+            .agg(F.array_sort(F.collect_set("marketplace")).alias("marketplaces"),
+                 F.count_distinct("marketplace", "url").alias("listings"), F.count_distinct("brand_slug").alias("brands"),
+                 F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
+            .where(F.size("marketplaces") >= 2)
+            .withColumn("marketplaces", F.array_join("marketplaces", ",")))

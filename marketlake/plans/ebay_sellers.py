@@ -9,7 +9,9 @@ from marketlake import FILE_ORDER, SCOPE
 from marketlake.functions.dates import member_since
 from marketlake.functions.text import cut_query, digits_as_long, first_number, whole_number
 from marketlake.operators.crawl import vendor_followups
+from marketlake.operators.dedup import keep_last
 from marketlake.sources.tables import read_table
+from marketlake.sources.writers import add_to_history, read_history
 
 
 def raw_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +66,23 @@ def derive_vendor_followups(spark: SparkSession, root: str) -> DataFrame:
     return vendor_followups(raw_sellers(spark, root))
 
 
+def seller_profile_history(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """When each seller's location or shop changed: every snapshot is added to the history
+    stored at ``path``, which is then read back.
+
+    A seller is a platform and a URL without its query; URLs under 3 characters identify none.
+    The last line of a date counts, whatever its brand.
+    """
+    lines = raw_sellers(spark, root).where(F.length("url") >= 3).select(
+        "platform", cut_query("url").alias("url"), "snapshot_date", *FILE_ORDER, "location", cut_query("store_url").alias("store_url"))
+    profiles = keep_last(lines, ["platform", "url", "snapshot_date"]).drop(*FILE_ORDER)
+    seller = ["platform", "url"]
+    # One date per crawl: a short list.
+    for date, in lines.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
+        add_to_history(profiles.where(F.col("snapshot_date") == F.lit(date)).drop("snapshot_date"), date, seller, path)
+    return read_history(spark, path, seller, profiles.drop("snapshot_date").schema)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------
 
 _FR_MONTHS = ["janv.", "févr.", "mars", "avr.", "mai", "juin", "juil.", "août", "sept.", "oct.", "nov.", "déc."]

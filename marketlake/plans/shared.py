@@ -94,6 +94,30 @@ def approx_distinct_sellers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct(sellers, items)
 
 
+def user_name(seller: str) -> Column:
+    """The user name in a seller's name or profile URL, in lower case."""
+    return F.lower(F.substring_index(F.regexp_replace(cut_query(seller), r"/\z", ""), "/", -1))
+
+
+RESALE_MARKETPLACES = {resale.MERCARI: "mercari", resale.POSHMARK: "poshmark", resale.VINTED: "vinted"}
+
+
+def sellers_across_marketplaces(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers who use one user name on several marketplaces, with their listings and brands.
+
+    The countries and export formats of a marketplace count as one.
+    """
+    def lines(table: DataFrame, marketplace: Column, seller: str) -> DataFrame:
+        return table.select(user_name(seller).alias("user_name"), marketplace.alias("marketplace"),
+                            cut_query("url").alias("url"), "brand_slug", "snapshot_date")
+
+    name = F.create_map(*[F.lit(text) for pair in RESALE_MARKETPLACES.items() for text in pair])[F.col("platform")]
+    return reports.names_on_several_marketplaces(
+        lines(read_table(spark, root, "raw_listings"), F.lit("ebay"), "seller_name")
+        .unionByName(lines(rows_of(spark, root, "resale_listings", *RESALE_MARKETPLACES), name, "vendor_ref"))
+        .unionByName(lines(read_table(spark, root, "vinted_listings"), F.lit("vinted"), "vendor_url")))
+
+
 def _parse_outcomes(df: DataFrame, table: str, column: str, parsed: Column) -> DataFrame:
     text = F.col(column)
     present = text.isNotNull() & (F.trim(text) != "")
@@ -245,7 +269,20 @@ SELECT 'raw_sellers' AS table_name, source_file, line_no FROM raw_sellers WHERE
 UNION ALL
 SELECT 'shop_profiles', source_file, line_no FROM shop_profiles WHERE platform <> 'rakuten_fr' OR name IS NOT NULL"""
 
+SELLERS_ACROSS_MARKETPLACES_SQL = """
+WITH lines AS (
+  SELECT seller_name AS seller, 'ebay' AS marketplace, url, brand_slug, snapshot_date FROM raw_listings
+  UNION ALL SELECT vendor_ref, split_part(platform, '_', 1), url, brand_slug, snapshot_date FROM resale_listings
+  WHERE platform IN ('mercari_com', 'poshmark_com', 'vinted_v1_fr')
+  UNION ALL SELECT vendor_url, 'vinted', url, brand_slug, snapshot_date FROM vinted_listings)
+SELECT lower(split_part(regexp_replace(split_part(seller, '?', 1), '/$', ''), '/', -1)) AS user_name,
+       string_agg(DISTINCT marketplace, ',' ORDER BY marketplace) AS marketplaces,
+       count(DISTINCT (marketplace, split_part(url, '?', 1))) AS listings, count(DISTINCT brand_slug) AS brands,
+       min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen
+FROM lines GROUP BY 1 HAVING user_name <> '' AND count(DISTINCT marketplace) >= 2"""
+
 REFERENCE_SQL = {
+    "sellers_across_marketplaces": SELLERS_ACROSS_MARKETPLACES_SQL,
     "normalize_ratings": NORMALIZE_RATINGS_SQL,
     "normalize_counts": NORMALIZE_COUNTS_SQL,
     "normalize_conditions": NORMALIZE_CONDITIONS_SQL,

@@ -1,4 +1,4 @@
-"""Writing stage tables, clean snapshots and the crawl ledger.
+"""Writing stage tables, clean snapshots, histories and the crawl ledger.
 
 Every write goes through Spark's writers, so it is distributed and commits atomically per
 job. Appends add new files and never rewrite earlier ones. Snapshot writes replace only
@@ -8,9 +8,11 @@ without touching the others.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake import SCOPE
@@ -28,7 +30,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str, fmt: str = "parquet",
-                schema: str | None = None) -> DataFrame:
+                schema: str | StructType | None = None) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
@@ -120,6 +122,34 @@ def _delete(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+def _changes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    schema = StructType([*schema.fields]).add("valid_from", "date")
+    return read_stored(spark, path, schema=schema) if _table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def add_to_history(state: DataFrame, date: dt.date, keys: list[str], path: str) -> None:
+    """Add a snapshot to a stored history: the rows that are new or differ from their key's last ones.
+
+    ``state`` has one row per key on that date; keys are never NULL, other columns may be. The
+    history only ever gains changes, each snapshot's under its date, so earlier ones aren't written
+    again. Snapshots are added in order of date. Adding one again replaces its changes with the
+    same rows, so an interrupted job can start over.
+    """
+    values = F.struct(*[name for name in state.columns if name not in keys])
+    last = (_changes(state.sparkSession, path, state.schema).where(F.col("valid_from") < F.lit(date))
+            .groupBy(*keys).agg(F.max_by(values, "valid_from").alias("last")))
+    changed = (state.select(*keys, values.alias("now")).join(last, keys, "left")
+               .where(~F.col("now").eqNullSafe(F.col("last"))).select(*keys, "now.*", F.lit(date).alias("valid_from")))
+    (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("valid_from").parquet(path))
+
+
+def read_history(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Every stored state with the date it began and the date of the key's next one, if any."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    return _changes(spark, path, schema).withColumn("valid_to", F.lead("valid_from").over(in_order))
+
+
 LEDGER_COLUMNS = [*SCOPE, "stage", "url"]
 
 

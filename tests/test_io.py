@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.sources import writers
 from marketlake.sources.raw_exports import scan_raw_exports, scan_search_hits
+from marketlake.streaming.crawl_health import read_crawl_health, start_crawl_health_stream
 from marketlake.streaming.new_urls import start_new_urls_stream
 
 SCOPE_DDL = "platform string, brand_slug string, snapshot_date date"
@@ -118,3 +119,33 @@ def test_new_url_stream_survives_restarts(spark, work_dir):
         start_new_urls_stream(spark, source, schema, sink, ckpt).awaitTermination()
     got = sorted((r.brand_slug, r.url) for r in spark.read.parquet(sink).collect())
     assert got == [("b", "https://x/ITM/1"), ("b", "https://x/itm/1"), ("b", "https://x/usr/s"), ("c", "https://x/itm/1")]
+
+
+def test_history_gains_only_changes(spark, work_dir):
+    path = os.path.join(work_dir, "history")
+    d1, d2, d3, d4 = (dt.date(2024, month, 1) for month in (1, 2, 3, 4))
+    snapshots = [(d1, [("a", "Lyon", None), ("b", None, None)]), (d2, [("b", None, None)]), (d3, [("a", None, "s"), ("b", None, "s")]),
+                 (d4, [("a", "Lyon", None), ("c", "", None)])]
+    wanted = [("a", "Lyon", None, d1, d3), ("a", None, "s", d3, d4), ("a", "Lyon", None, d4, None), ("b", None, None, d1, d3),
+              ("b", None, "s", d3, None), ("c", "", None, d4, None)]
+    states = [(date, spark.createDataFrame(rows, "seller string, location string, shop string")) for date, rows in snapshots]
+    assert writers.read_history(spark, path, ["seller"], states[0][1].schema).count() == 0
+    for date, state in [*states, *states[1:3]]:
+        writers.add_to_history(state, date, ["seller"], path)
+    stored = writers.read_history(spark, path, ["seller"], states[0][1].schema)
+    assert [tuple(row) for row in stored.orderBy("seller", "valid_from").collect()] == wanted
+
+
+def test_crawl_health_counts_late_captures_once(spark, work_dir):
+    source, sink, checkpoint = (os.path.join(work_dir, name) for name in ("source", "sink", "checkpoint"))
+    schema, good = "platform string, fetched_at timestamp, body string", "x" * 100
+    at = dt.datetime(2024, 1, 2, 10, 59, 59)
+    batches = [[("p", at, good), ("p", at.replace(minute=0), "short"), ("q", at, good)], [("p", at.replace(hour=11), good + "Robot Check")],
+               [("p", at, good), ("p", at.replace(year=2020), good)]]
+    for batch in [*batches, None]:
+        if batch:
+            spark.createDataFrame(batch, schema).write.mode("append").parquet(source)
+        start_crawl_health_stream(spark, source, schema, sink, checkpoint, max_files_per_trigger=1).awaitTermination()
+    hour = at.replace(minute=0, second=0)
+    assert sorted(tuple(row) for row in read_crawl_health(spark, sink).collect()) == [
+        ("p", hour.replace(year=2020), 1, 0), ("p", hour, 3, 1), ("p", hour.replace(hour=11), 1, 1), ("q", hour, 1, 0)]

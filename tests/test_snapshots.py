@@ -11,7 +11,7 @@ import pytest
 from marketlake.functions.money import only_amount, plain_amount
 from marketlake.operators.crawl import crawl_status
 from marketlake.operators.reports import price_changes
-from marketlake.plans import resale, vinted
+from marketlake.plans import resale, shared, vinted
 
 SCOPE_DDL = "platform string, brand_slug string, snapshot_date date"
 D1, D2, D3, D4 = (dt.date(2024, month, 1) for month in (1, 2, 3, 4))
@@ -114,3 +114,15 @@ def test_stored_vinted_listings(spark, data_dir, dataset):
     found = vinted.clean_vinted_listings(spark, root).select(
         "source_file", "line_no", "listing_key", "price", "brand", "active_bid_count", "favourite_count", "bank_card", "paypal", "image", "location")
     assert sorted(map(str, (tuple(row) for row in found.collect()))) == sorted(map(str, wanted))
+
+
+def test_user_names_on_several_marketplaces(spark, work_dir):
+    lines = {"raw_listings": ("seller_name", [("ebay_com", "a", D2, "Ann", "u?1"), ("ebay_fr", "b", D1, "ann", "u?2"), ("ebay_fr", "b", D1, "bob", "u"),
+                                              ("ebay_com", "a", D1, None, "v"), ("ebay_com", "a", D1, "", "v")]),
+             "resale_listings": ("vendor_ref", [("mercari_com", "a", D3, "https://x/u/ANN/?ref=/z", "u"), ("leboncoin_fr", "a", D3, "bob", "u"),
+                                                ("vinted_v1_fr", "a", D1, "https://x/member/eve", "w"), ("poshmark_com", "a", D1, "", "u")]),
+             "vinted_listings": ("vendor_url", [("vinted_v3_fr", "a", D1, "https://x/member/eve", "w"), ("vinted_v2_fr", "c", D4, "https://x/member/ann", "w")] * 2)}
+    for name, (seller, rows) in lines.items():
+        spark.createDataFrame(rows, f"{SCOPE_DDL}, {seller} string, url string").write.parquet(os.path.join(work_dir, f"{name}.parquet"))
+    found = shared.sellers_across_marketplaces(spark, work_dir).collect()
+    assert [tuple(row) for row in found] == [("ann", "ebay,mercari,vinted", 3, 3, D1, D4)]
