@@ -132,7 +132,10 @@ def fingerprint_links(fingerprints: DataFrame, limit: int = LIMIT, chain: int =
     shared = keyed.groupBy("masked").agg(F.count("*").alias("n")).where("n > 1")
     crowded = store(shared.where(F.col("n") > crowd).select("masked"), "crowded-values")
     left, right = (keyed.join(crowded, "masked", "left_anti").select("masked", F.col("fingerprint").alias(name)) for name in "ab")
-    near = (left.join(right, "masked").where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= limit)
+    # Spark's size estimate leaves out that each fingerprint has a row per mask; without the hint
+    # it would gather one side in the driver's memory to broadcast it.
+    near = (left.join(right.hint("merge"), "masked").where("a < b")
+            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= limit)
             .select("a", "b").distinct())
     dense = keyed.join(crowded, "masked", "left_semi").select("fingerprint").distinct()
     return near.union(halfway_links(dense, limit))

@@ -70,6 +70,14 @@ def test_links_connect_all_near_fingerprints(spark, crowd):
     assert [top(value) for value in values] == smallest_reachable(values, unsigned)
 
 
+def test_candidates_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(value,) for value in (0, 1, 3, 1 << 40)], "fingerprint long")
+    links = fingerprint_links(rows)
+    assert len(links.collect()) == 6
+    joins = re.findall(r"(\w+Join)\b.*\bInner\b", links._jdf.queryExecution().executedPlan().toString())
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_masks_keep_a_whole_segment_and_parts_of_the_next():
     masks = chain_masks()
     assert len(masks) == len(set(masks)) == 35
