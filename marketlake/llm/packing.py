@@ -59,6 +59,7 @@ class Packer:
     def __init__(self, first_sequence: int, capacity: int):
         self.sequence, self.capacity = first_sequence, capacity
         self.pool: dict[int, list[tuple]] = {}
+        self.counts: dict[int, int] = {}  # of the pool, by length
         self.waiting = 0
 
     def place(self, pieces: list[tuple]) -> Iterator[tuple]:
@@ -75,7 +76,9 @@ class Packer:
             if len(piece[2]) == width:
                 yield from self.place([piece])
             else:
-                self.pool.setdefault(len(piece[2]) // 4, []).append(piece)
+                length = len(piece[2]) // 4
+                self.pool.setdefault(length, []).append(piece)
+                self.counts[length] = len(self.pool[length])
                 self.waiting += 1
 
     def fill(self, until: int) -> Iterator[tuple]:
@@ -83,16 +86,16 @@ class Packer:
         while self.waiting > until:
             longest = max(self.pool)
             chosen = [self._take(longest)]
-            counts = {length: len(pieces) for length, pieces in self.pool.items()}
-            for length, count in fullest(counts, self.capacity - longest).items():
+            for length, count in fullest(self.counts, self.capacity - longest).items():
                 chosen += [self._take(length) for _ in range(count)]
             yield from self.place(chosen)
 
     def _take(self, length: int) -> tuple:
         piece = self.pool[length].pop()
         self.waiting -= 1
+        self.counts[length] -= 1
         if not self.pool[length]:
-            del self.pool[length]
+            del self.pool[length], self.counts[length]
         return piece
 
 

@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
-import re
+import os
+import string
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-# Distinct words whose ids a Python worker remembers (up to about 60 MB).
-REMEMBERED_WORDS = 250_000
+# Distinct words whose ids a Python worker remembers (up to about 100 MB).
+REMEMBERED_WORDS = 500_000
 WORDS_AT_ONCE = 256
-TEXTS_AT_ONCE = 64
-# Between a letter (a-z or Latin-1) and an ASCII sign other than an apostrophe, where every
-# word ends; the signs then share one entry instead of one for each word before them.
-_AFTER_LETTERS = re.compile(rb"(?=[!-&(-/:-@\[-`{-~])(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))")
+# Texts are split and looked up together up to this size.
+BYTES_AT_ONCE = 4_000_000
+
+OTHER, SPACE, LETTER, DIGIT, SIGN = range(5)
+# Apostrophes and the signs of special tokens such as <|endoftext|> belong to the word around them.
+_MEMBERS = {SPACE: string.whitespace, LETTER: string.ascii_letters, DIGIT: string.digits,
+            SIGN: "!\"#$%&()*+,-./:;=?@[\\]^`{}~"}
+_KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if chr(code) in members), OTHER) for code in range(256))
+
+
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in one array, and where each text's words begin and end there.
+
+    Words end at white space and between ASCII letters, digits and signs, so that a word has
+    one entry whatever stands beside it. Latin-1 letters end words like ASCII ones.
+    """
+    joined = b"\n".join([b"", *texts, b""])
+    data, kinds = np.frombuffer(joined, np.uint8), np.frombuffer(bytearray(joined.translate(_KINDS)), np.uint8)
+    latin = np.flatnonzero(data == 0xC3) + 1
+    kinds[latin[(data[latin] != 0x97) & (data[latin] != 0xB7)]] = LETTER  # all but the signs × and ÷
+    before, kinds = kinds[:-1], kinds[1:]
+    solid = kinds != SPACE
+    starts = (before == SPACE) & solid | (np.minimum(before, kinds) > SPACE) & (before != kinds)
+    offsets = np.append(np.flatnonzero(starts[solid]), np.count_nonzero(solid))
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                  [None, pa.py_buffer(offsets), pa.py_buffer(data[1:][solid])])
+    bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return words, np.searchsorted(np.flatnonzero(starts), bounds)
 
 
 class TextEncoder:
@@ -29,8 +56,8 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        if self._ids("A b") != self._ids("a") + self._ids("b"):
-            raise ValueError("the tokenizer keeps white space or letter case")
+        if self._ids("A b,c1d") != sum(map(self._ids, "ab,c1d"), []):
+            raise ValueError("the tokenizer keeps white space or letter case, or joins letters, digits and signs")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[number for piece, number in self.tokenizer.get_vocab().items()
                         if piece.endswith("</w>")]] = True
@@ -45,51 +72,57 @@ class TextEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words. Words of letters only are one run of pieces each, so
         several are encoded at once and told apart by the pieces that end a word."""
-        plain, letters = [], []
+        plain, letters, others = [], [], []
         for word in words:
             if word.isalpha() and word.islower():  # of ASCII letters only
                 plain.append(word)
-            elif word.decode().isalpha():
-                letters.append(word)
             else:
-                self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
+                (letters if word.decode().isalpha() else others).append(word)
         for tokenizer, some in ((self.plain, plain), (self.tokenizer, letters)):
             for first in range(0, len(some), WORDS_AT_ONCE):
                 self._learn_joined(tokenizer, some[first:first + WORDS_AT_ONCE])
+        self._learn_each(others)
 
     def _learn_joined(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
-        ids = np.array(tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        encoding, = tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
         ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
         if len(ends) == len(words):
             joined = ids.tobytes()
             self.known.update(zip(words, map(joined.__getitem__, map(slice, [0, *ends], ends))))
         else:
-            self.known.update((word, np.array(self._ids(word.decode()), "<u4").tobytes()) for word in words)
+            self._learn_each(words)
+
+    def _learn_each(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self.known.update((word, np.array(encoding.ids, "<u4").tobytes()) for word, encoding in zip(words, found))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian 32-bit numbers; none for a missing text."""
-        split = [self._words(text or b"") for text in texts]
-        new = set().union(*split).difference(self.known)
-        if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set().union(*split)
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    @staticmethod
-    def _words(text: bytes) -> list[bytes]:
-        if b"<|" in text:  # special tokens keep their case and their points
-            return text.split()
-        return _AFTER_LETTERS.sub(b" ", text.lower()).split()
+        # Special tokens keep their case.
+        words, bounds = split_words([text if b"<|" in text else text.lower() for text in (text or b"" for text in texts)])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        if len(self.known) > REMEMBERED_WORDS:  # go on with the words of these texts
+            self.known = {word: ids for word, ids in zip(distinct, found) if ids is not None}
+        self._learn([word for word, ids in zip(distinct, found) if ids is None])
+        found = [self.known[word] if ids is None else ids for word, ids in zip(distinct, found)]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, offsets, values = ids.buffers()
+        joined, ends = bytes(values or b""), np.frombuffer(offsets, np.int64)[bounds].tolist()
+        return [joined[start:end] for start, end in pairwise(ends)]
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow column, some texts at a time."""
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            yield from self.encode(texts[first:first + TEXTS_AT_ONCE].to_pylist())
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1
+        for first, last in pairwise([0, *cuts.tolist(), len(texts)]):
+            yield from self.encode(texts[first:last].to_pylist())
 
 
 @cache
 def encoder(definition: str) -> TextEncoder:
     """One encoder for each tokenizer in a Python worker, kept from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
     return TextEncoder(definition)
