@@ -59,7 +59,8 @@ def fixed_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = encoder(definition.value).encode_column, TaskContext.get().partitionId()
-        rows, number, waiting, held, names = [], 0, [], 0, []
+        width, end = 2 * length, end_id.to_bytes(2, "little")
+        rows, number, held, names = [], 0, bytearray(), []
 
         def batch() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in
@@ -67,21 +68,18 @@ def fixed_sequences(docs: DataFrame, tokenizer_file: str, doc_id: str, text: str
 
         for given in batches:
             for name, text_ids in zip(given.column(0).to_pylist(), encode(given.column(1))):
-                ids = np.append(np.frombuffer(text_ids, "<u4"), end_id).astype("<u2")
-                while len(ids):
-                    waiting.append(ids[:length - held])
-                    names.append(name)
-                    ids = ids[length - held:]
-                    held += len(waiting[-1])
-                    if held == length:
-                        rows.append((task, number, names, held, np.concatenate(waiting).tobytes()))
-                        number, waiting, held, names = number + 1, [], 0, []
+                held += np.frombuffer(text_ids, "<u4").astype("<u2").tobytes() + end
+                names.append(name)
+                while len(held) >= width:
+                    rows.append((task, number, names, length, bytes(held[:width])))
+                    del held[:width]
+                    number, names = number + 1, [name] if held else []
                 if len(rows) >= SEQUENCES_IN_BATCH:
                     yield batch()
                     rows = []
         if held:
-            padding = np.full(length - held, end_id, "<u2")
-            rows.append((task, number, names, held, np.concatenate([*waiting, padding]).tobytes()))
+            n_tokens = len(held) // 2
+            rows.append((task, number, names, n_tokens, bytes(held) + end * (length - n_tokens)))
         if rows:
             yield batch()
 
