@@ -21,7 +21,7 @@ CAPACITY = 2048
 END_ID = 1
 # Remainders in a task's pool (at most 16 MB of ids); sequences are filled when it is full.
 POOL = 2048
-ROWS_IN_BATCH = 2000
+ROWS_IN_BATCH = 1000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64())])

@@ -10,15 +10,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-# Distinct words whose ids a Python worker remembers (up to about 100 MB).
-REMEMBERED_WORDS = 500_000
+# Distinct words whose ids a Python worker remembers (up to about 60 MB).
+REMEMBERED_WORDS = 250_000
 WORDS_AT_ONCE = 256
 # Texts are split and looked up together up to this size.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 2_000_000
 
 OTHER, SPACE, LETTER, DIGIT, SIGN = range(5)
 # Apostrophes and the signs of special tokens such as <|endoftext|> belong to the word around them.
@@ -108,17 +107,20 @@ class TextEncoder:
             self.known = {word: ids for word, ids in zip(distinct, found) if ids is not None}
         self._learn([word for word, ids in zip(distinct, found) if ids is None])
         found = [self.known[word] if ids is None else ids for word, ids in zip(distinct, found)]
-        ids = pa.array(found, pa.large_binary()).take(coded.indices)
-        _, offsets, values = ids.buffers()
+        _, offsets, values = pa.array(found, pa.large_binary()).take(coded.indices).buffers()
         joined, ends = bytes(values or b""), np.frombuffer(offsets, np.int64)[bounds].tolist()
         return [joined[start:end] for start, end in pairwise(ends)]
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow column, some texts at a time."""
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1
-        for first, last in pairwise([0, *cuts.tolist(), len(texts)]):
-            yield from self.encode(texts[first:last].to_pylist())
+        some, size = [], 0
+        for text in texts:
+            some.append(text.as_py())
+            size += len(some[-1] or b"")
+            if size >= BYTES_AT_ONCE:
+                yield from self.encode(some)
+                some, size = [], 0
+        yield from self.encode(some)
 
 
 @cache
